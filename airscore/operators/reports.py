@@ -204,3 +204,16 @@ def city_dashboard(cleaned: DataFrame) -> DataFrame:
         F.max("latest_date").alias("latest_date"),
         F.map_from_entries(F.collect_list(F.struct("grade", F.col("n").cast("bigint"))))
         .alias("grade_counts"))
+
+
+def approx_city_medians(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per city: exact row count and approximate AQI and PM2.5 medians.
+
+    Each median is a value of the city's rows whose rank lies within
+    ``readings / accuracy`` of the middle; the sketch's memory is bounded by
+    ``accuracy``, not by the number of rows.
+    """
+    return cleaned.groupBy("city").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("aqi", 0.5, accuracy).alias("aqi_median"),
+        F.percentile_approx("pm25", 0.5, accuracy).alias("pm25_median"))

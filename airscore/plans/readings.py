@@ -196,3 +196,8 @@ def standin_analysis_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One language-model prompt per city, with stand-in predicted grades."""
     cleaned = cleaned_readings(spark, tables_dir)
     return assessment.analysis_prompts(cleaned, assessment.city_assessment_standin(cleaned))
+
+
+def approximate_city_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city approximate AQI and PM2.5 medians with rank error under 0.01."""
+    return reports.approx_city_medians(cleaned_readings(spark, tables_dir))
