@@ -100,6 +100,24 @@ class VersionedTable:
             out = part if out is None else out.unionByName(part)
         return out
 
+    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
+        """Replace the rows of ``updates`` by key; other rows stay as they are.
+
+        Only the partitions that ``updates`` touch are read and rewritten.
+        Applying the same updates twice gives the same table.
+        """
+        values = [r[0] for r in updates.select(self.partition_col).distinct().collect()]
+        if not values:
+            return
+        if self.exists():
+            current = self.read().where(F.col(self.partition_col).isin(*values))
+            kept = current.join(updates.select(self.partition_col, *keys),
+                                [self.partition_col, *keys], "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
+        else:
+            merged = updates
+        self.write_version(merged, values)
+
     def write_version(self, changed: DataFrame, changed_values: list[int]) -> None:
         """Write the changed partitions as a new version and commit its manifest."""
         previous = self._manifest() or []
