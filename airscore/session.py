@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -87,3 +89,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    The package is zipped and handed to ``addPyFile``, which serves the
+    archive from the driver to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_airscore_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = work_path(spark, "pyfiles", f"airscore-{uuid.uuid4().hex}.zip")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if not target.startswith("/"):
+        target = os.path.join(tempfile.mkdtemp(prefix="airscore-pyfiles-"), os.path.basename(target))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    sc._airscore_shipped = True
