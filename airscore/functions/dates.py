@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from airscore.schema import SEASONS, WINTER
 
-# Accepted shapes of the observation-day text.
-ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
-SLASH_DAY = r"^\d{4}/\d{1,2}/\d{1,2}$"
-ISO_MIDNIGHT = r"^\d{4}-\d{2}-\d{2} 00:00:00$"
+# Accepted shapes of the observation-day text; year 0000 is not a year.
+ISO_DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}$"
+SLASH_DAY = r"^(?!0000)\d{4}/\d{1,2}/\d{1,2}$"
+ISO_MIDNIGHT = r"^(?!0000)\d{4}-\d{2}-\d{2} 00:00:00$"
 
 
 def _col(c) -> Column:
@@ -26,12 +26,11 @@ def parse_obs_date(text) -> Column:
     calendar days without raising under ANSI mode.
     """
     t = _col(text)
-    parsed = (
+    return (
         F.when(t.rlike(ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(SLASH_DAY), F.try_to_date(t, "yyyy/M/d"))
         .when(t.rlike(ISO_MIDNIGHT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     )
-    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def is_valid_date(text) -> Column:
