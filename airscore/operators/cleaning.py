@@ -129,7 +129,13 @@ def outlier_rounds(df: DataFrame, columns: list[str] = MEASURES, approximate: bo
     round counts its input rows and computes its quartiles in one aggregation
     over the rows kept so far; the final count closes the funnel.
     """
-    narrow = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = df.select(*columns)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < parallelism:
+        # A small input read as a single split: spread the cached measures
+        # over the cores. Large inputs already arrive in many splits.
+        narrow = narrow.repartition(parallelism)
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keep = F.lit(True)
         rounds: list[OutlierRound] = []
@@ -154,6 +160,16 @@ def outlier_rounds(df: DataFrame, columns: list[str] = MEASURES, approximate: bo
         narrow.unpersist()
 
 
+def keep_condition(rounds: list[OutlierRound]) -> Column:
+    """The keep predicate of a finished set of outlier rounds."""
+    keep = F.lit(True)
+    for r in rounds:
+        if r.lower is None:
+            return F.lit(False)
+        keep = keep & F.col(r.column_name).between(F.lit(r.lower), F.lit(r.upper))
+    return keep
+
+
 FUNNEL_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("column_name", T.StringType()),
@@ -189,10 +205,17 @@ class CleaningResult:
 
 
 def clean(readings: DataFrame, columns: list[str] = MEASURES, approximate: bool = False,
-          accuracy: int = 10000) -> CleaningResult:
-    """The whole cleaning step over landed readings, keeping the funnel."""
+          accuracy: int = 10000, rounds: list[OutlierRound] | None = None) -> CleaningResult:
+    """The whole cleaning step over landed readings, keeping the funnel.
+
+    ``rounds`` from an earlier run over the same input skip the quartile
+    passes; the cleaned rows are then a single filtered scan.
+    """
     base = with_derived_columns(complete_readings(readings))
-    keep, rounds = outlier_rounds(base, columns, approximate, accuracy)
+    if rounds is None:
+        keep, rounds = outlier_rounds(base, columns, approximate, accuracy)
+    else:
+        keep = keep_condition(rounds)
     out_cols = [c for c in CLEANED_COLUMNS if c in base.columns]
     return CleaningResult(base.where(keep).select(*out_cols), rounds, keep)
 

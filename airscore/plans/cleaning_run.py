@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from airscore.operators import cleaning, reports
+from airscore.plans.readings import cleaning_result
 from airscore.session import work_path
 from airscore.sources.sinks import read_written, write_table
 from airscore.sources.tables import read_readings
@@ -39,14 +40,15 @@ class CleaningRun:
     audit_path: str
 
 
-def run_cleaning(readings: DataFrame, out_dir: str, stats_format: str = "csv") -> CleaningRun:
+def run_cleaning(readings: DataFrame, out_dir: str, stats_format: str = "csv",
+                 result: cleaning.CleaningResult | None = None) -> CleaningRun:
     """Clean ``readings`` and replace the tables under ``out_dir``.
 
     ``cleaned_readings`` is Parquet; ``city_stats`` is CSV with one flat
     header row by default; ``cleaning_audit`` holds the three row counts.
     """
     spark = readings.sparkSession
-    result = cleaning.clean(readings)
+    result = result or cleaning.clean(readings)
     cleaned_path = f"{out_dir}/cleaned_readings"
     stats_path = f"{out_dir}/city_stats"
     audit_path = f"{out_dir}/cleaning_audit"
@@ -67,4 +69,5 @@ def clean_and_summarise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the cleaning over a table folder; return the cleaned rows as written."""
     key = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
     out = work_path(spark, "tables", key)
-    return run_cleaning(read_readings(spark, tables_dir), out).cleaned
+    return run_cleaning(read_readings(spark, tables_dir), out,
+                        result=cleaning_result(spark, tables_dir)).cleaned

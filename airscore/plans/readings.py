@@ -2,18 +2,88 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airscore.functions.dates import parse_obs_date, season_of_month
 from airscore.functions.grades import grade_score
 from airscore.operators import assessment, cleaning, quality, reports
+from airscore.schema import CLEANED_COLUMNS
+from airscore.session import path_exists, work_path
 from airscore.sources.tables import read_readings
 
 
+# Revision of the cleaning rules; a change starts fresh cleaned tables.
+CLEANING_REVISION = 1
+
+_ROUNDS_MEMO: dict[tuple, list] = {}
+
+
+def input_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total size and latest modification time of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    size = latest = 0
+    while files.hasNext():
+        st = files.next()
+        size += st.getLen()
+        latest = max(latest, st.getModificationTime())
+    return size, latest
+
+
+def _cleaned_location(spark: SparkSession, tables_dir: str) -> tuple[str, tuple]:
+    readings_path = f"{tables_dir.rstrip('/')}/aq_readings.parquet"
+    version = input_version(spark, readings_path)
+    key = hashlib.md5(f"{readings_path}|{version}|{CLEANING_REVISION}".encode()).hexdigest()[:16]
+    return work_path(spark, "cleaned", key), (readings_path, version)
+
+
+def _rounds_to_json(rounds: list[cleaning.OutlierRound]) -> str:
+    return json.dumps([r.__dict__ for r in rounds])
+
+
+def _rounds_from_json(text: str) -> list[cleaning.OutlierRound]:
+    return [cleaning.OutlierRound(**d) for d in json.loads(text)]
+
+
+def cleaning_result(spark: SparkSession, tables_dir: str) -> cleaning.CleaningResult:
+    """Cleaning of a table folder, materialised once per version of the readings.
+
+    The first call runs the cleaning, writes the cleaned rows and the
+    outlier rounds under the shared folder, and returns the written table;
+    later calls for the same input version read them back. Reports then scan
+    a typed table instead of re-parsing the landed rows, and the cleaning
+    plan's lineage ends at the written table.
+    """
+    target, key = _cleaned_location(spark, tables_dir)
+    rounds_path = target + "-rounds"
+    rounds = _ROUNDS_MEMO.get(key)
+    if rounds is None and path_exists(spark, f"{target}/_SUCCESS") and path_exists(
+            spark, f"{rounds_path}/_SUCCESS"):
+        rounds = _rounds_from_json(spark.read.text(rounds_path).first()["value"])
+    if rounds is None or not path_exists(spark, f"{target}/_SUCCESS"):
+        result = cleaning.clean(read_readings(spark, tables_dir), rounds=rounds)
+        rounds = result.rounds
+        out = result.cleaned
+        parallelism = spark.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < parallelism:
+            out = out.repartition(parallelism)
+        out.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(_rounds_to_json(rounds),)], "value string").coalesce(1) \
+             .write.mode("overwrite").text(rounds_path)
+    _ROUNDS_MEMO[key] = rounds
+    cleaned = spark.read.parquet(target).select(*CLEANED_COLUMNS)
+    return cleaning.CleaningResult(cleaned, rounds, cleaning.keep_condition(rounds))
+
+
 def cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings of a table folder."""
-    return cleaning.clean_readings(read_readings(spark, tables_dir))
+    return cleaning_result(spark, tables_dir).cleaned
 
 
 def drop_incomplete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +130,7 @@ def aqi_iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven exact outlier rounds as a funnel."""
-    base = cleaning.complete_readings(read_readings(spark, tables_dir))
-    return cleaning.iqr_cascade(base)
+    return cleaning.funnel_frame(spark, cleaning_result(spark, tables_dir).rounds)
 
 
 def approximate_outlier_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +141,8 @@ def approximate_outlier_funnel(spark: SparkSession, tables_dir: str) -> DataFram
 
 def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts as loaded, complete and cleaned."""
-    readings = read_readings(spark, tables_dir)
-    return cleaning.cleaning_audit(readings)
+    return cleaning.cleaning_audit(read_readings(spark, tables_dir),
+                                   cleaning_result(spark, tables_dir))
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

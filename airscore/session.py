@@ -67,9 +67,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+WORKSPACE_CONF = "spark.airscore.workspace"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder's ``airscore`` area."""
-    return "/".join([shared_dir(spark), "airscore", *parts])
+    """A path under the shared folder's ``airscore`` area.
+
+    The optional setting ``spark.airscore.workspace`` names a sub-area, so
+    separate runs (for example trials) can keep their stores, checkpoints and
+    bundles apart.
+    """
+    space = spark.conf.get(WORKSPACE_CONF, None)
+    area = ["airscore", space] if space else ["airscore"]
+    return "/".join([shared_dir(spark), *area, *parts])
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

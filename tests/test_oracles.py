@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from datetime import date, datetime
 
 import duckdb
@@ -60,9 +59,9 @@ CASES = {
 
 def norm(v):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "as_tuple"):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):
@@ -74,6 +73,32 @@ def norm(v):
     return v
 
 
+def _key(v):
+    if isinstance(v, float):
+        return (1, round(v, 6), "")
+    if isinstance(v, tuple):
+        return (2, 0.0, repr(tuple(_key(x) for x in v)))
+    return (0, 0.0, repr(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list, want: list) -> bool:
+    """Equal multisets of rows, floats equal within a relative 1e-9."""
+    if len(got) != len(want):
+        return False
+    def order(row):
+        return tuple(_key(x) for x in row)
+
+    return all(_close(a, b) for a, b in zip(sorted(got, key=order), sorted(want, key=order)))
+
+
 @pytest.fixture(scope="module")
 def duck(small_tables):
     con = duckdb.connect()
@@ -87,9 +112,9 @@ def duck(small_tables):
 def test_job_matches_sql(spark, small_tables, duck, name):
     job, sql = CASES[name]
     df = job(spark, small_tables)
-    got = Counter(tuple(norm(x) for x in r) for r in df.collect())
+    got = [tuple(norm(x) for x in r) for r in df.collect()]
     cur = duck.execute(sql)
     cols = [d[0] for d in cur.description]
-    want = Counter(tuple(norm(x) for x in r) for r in cur.fetchall())
+    want = [tuple(norm(x) for x in r) for r in cur.fetchall()]
     assert list(df.columns) == cols
-    assert got == want
+    assert same_rows(got, want)
