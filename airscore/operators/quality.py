@@ -76,3 +76,45 @@ def quarantine_readings(readings: DataFrame) -> DataFrame:
     """Full failing rows with their reasons, for the quarantine table."""
     flagged = readings.withColumn("reasons", rule_reasons(readings))
     return flagged.where(F.size("reasons") > 0).dropDuplicates(["reading_id"])
+
+
+def station_coverage(readings: DataFrame) -> DataFrame:
+    """Per station: first and last valid day, days with a reading, and the missing days between.
+
+    A day counts once however many versions or copies it has. The city is
+    the station's most frequent trimmed spelling (ties by text). Two
+    aggregations: (station, day) collapses versions map-side, then station.
+    """
+    days = (readings.withColumn("day", parse_obs_date("obs_date"))
+                    .where(F.col("day").isNotNull())
+                    .withColumn("city_name", F.regexp_replace("city", PADDING, ""))
+                    .groupBy("station", "day", "city_name").agg(F.count(F.lit(1)).alias("n")))
+    per_city = days.groupBy("station", "city_name").agg(F.sum("n").alias("n"))
+    city = per_city.groupBy("station").agg(
+        F.max(F.struct("n", F.col("city_name"))).getField("city_name").alias("city"))
+    span = days.groupBy("station").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count_distinct("day").alias("days_with_reading"))
+    out = span.join(city, "station")
+    total = (F.datediff("last_day", "first_day") + 1).cast("bigint")
+    return out.select("station", "city", "first_day", "last_day", "days_with_reading",
+                      (total - F.col("days_with_reading")).alias("missing_days"),
+                      (F.col("days_with_reading") / total).alias("coverage"))
+
+
+def city_spelling_variants(readings: DataFrame) -> DataFrame:
+    """Per trimmed city name: its delivered spellings with their row counts.
+
+    Copies count once. Only names delivered under more than one spelling or
+    with padding are listed, so the result is the set of names to repair.
+    """
+    counts = (readings.dropDuplicates(["reading_id"])
+                      .groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+                      .withColumn("name", F.regexp_replace("city", PADDING, "")))
+    grouped = counts.groupBy("name").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("n").alias("readings"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("city", "n")))).alias("variants"))
+    return grouped.where((F.col("spellings") > 1) | F.exists(
+        F.map_keys("variants"), lambda k: k != F.col("name"))).select(
+        F.col("name").alias("city"), "spellings", "readings", "variants")

@@ -41,3 +41,36 @@ WITH flagged AS (
 )
 SELECT reading_id, reasons FROM flagged WHERE len(reasons) > 0
 """
+
+_TRIMMED = "regexp_replace(city, '^[\\s\\x{3000}\\x{00A0}]+|[\\s\\x{3000}\\x{00A0}]+$', '', 'g')"
+
+STATION_COVERAGE_SQL = f"""
+WITH days AS (
+  SELECT station, {PARSED_DAY} AS day, {_TRIMMED} AS city_name, count(*) AS n
+  FROM aq_readings GROUP BY ALL
+), valid AS (SELECT * FROM days WHERE day IS NOT NULL),
+cities AS (
+  SELECT station, city_name AS city FROM (
+    SELECT station, city_name, sum(n) AS n,
+           row_number() OVER (PARTITION BY station ORDER BY sum(n) DESC, city_name DESC) AS rn
+    FROM valid GROUP BY station, city_name) WHERE rn = 1
+), span AS (
+  SELECT station, min(day) AS first_day, max(day) AS last_day,
+         count(DISTINCT day) AS days_with_reading FROM valid GROUP BY station
+)
+SELECT s.station, c.city, s.first_day, s.last_day, s.days_with_reading,
+       CAST(datediff('day', s.first_day, s.last_day) + 1 - s.days_with_reading AS BIGINT) AS missing_days,
+       s.days_with_reading / (datediff('day', s.first_day, s.last_day) + 1) AS coverage
+FROM span s JOIN cities c ON c.station = s.station
+"""
+
+CITY_SPELLING_VARIANTS_SQL = f"""
+WITH counts AS (
+  SELECT city, count(*) AS n, {_TRIMMED} AS name
+  FROM (SELECT DISTINCT reading_id, city FROM aq_readings) GROUP BY city
+)
+SELECT name AS city, count(*) AS spellings, sum(n) AS readings,
+       map(list(city ORDER BY city), list(n ORDER BY city)) AS variants
+FROM counts GROUP BY name
+HAVING count(*) > 1 OR bool_or(city <> name)
+"""

@@ -270,3 +270,13 @@ def standin_analysis_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approximate_city_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-city approximate AQI and PM2.5 medians with rank error under 0.01."""
     return reports.approx_city_medians(cleaned_readings(spark, tables_dir))
+
+
+def station_days_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: span of valid days, days with a reading and missing days."""
+    return quality.station_coverage(read_readings(spark, tables_dir))
+
+
+def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities delivered under padded or several spellings, with row counts per spelling."""
+    return quality.city_spelling_variants(read_readings(spark, tables_dir))

@@ -33,3 +33,21 @@ def test_validate_lists_every_broken_rule(spark):
     got = {r.reading_id: r.reasons for r in quality.validate_readings(readings_df(spark, rows)).collect()}
     assert got == {2: ["negative_value", "padded_city"], 3: ["bad_date", "unknown_grade"],
                    4: ["missing_value"], 5: ["missing_value"]}
+
+
+def test_station_coverage_counts_days_once(spark):
+    rows = [reading(1, obs_date="2020-01-01"), reading(2, obs_date="2020-01-01"),
+            reading(3, obs_date="2020-01-04"), reading(4, obs_date="2020-01-05", city=" 测试市"),
+            reading(5, obs_date="bad")]
+    got = quality.station_coverage(readings_df(spark, rows)).first()
+    assert (got.days_with_reading, got.missing_days) == (3, 2)
+    assert got.city == "测试市" and abs(got.coverage - 0.6) < 1e-12
+
+
+def test_city_spelling_variants_lists_only_names_to_repair(spark):
+    # Made-up city names with the padding seen in delivered data.
+    rows = [reading(1, city="测试市"), reading(2, city="测试市 "), reading(2, city="测试市 "),
+            reading(3, city="另测试市")]
+    got = quality.city_spelling_variants(readings_df(spark, rows)).collect()
+    assert len(got) == 1
+    assert got[0].city == "测试市" and got[0].variants == {"测试市": 1, "测试市 ": 1}
