@@ -161,8 +161,15 @@ def newest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed readings breaking input rules, with the rules each breaks."""
-    return quality.validate_readings(read_readings(spark, tables_dir))
+    """Landed readings breaking input rules, with the rules each breaks.
+
+    The failing rows themselves, with their reasons, replace the quarantine
+    table under the shared folder; the returned table is read back from it.
+    """
+    key = hashlib.md5(f"{tables_dir}|quarantine".encode()).hexdigest()[:12]
+    target = work_path(spark, "quarantine", key)
+    quality.quarantine_readings(read_readings(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("reading_id", "reasons")
 
 
 def chosen_city_readings(spark: SparkSession, tables_dir: str,
