@@ -24,15 +24,15 @@ def current_readings(readings: DataFrame) -> DataFrame:
     """The newest version of each station and day, with its number of versions.
 
     Rows with an invalid day are left out; copies count once. The winner has
-    the latest ``loaded_at``, then the larger reading id. The rows are
-    clustered on (station, day) once; both aggregations then run inside that
-    partitioning without a second shuffle.
+    the latest ``loaded_at``, then the larger reading id. Copies collapse in
+    a map-side aggregation on (station, day, id) before anything moves, so
+    even a reading delivered a great many times sends one row per task; the
+    second aggregation sees one row per version.
     """
     typed = (readings.withColumn("obs_date", parse_obs_date("obs_date"))
                      .where(F.col("obs_date").isNotNull())
                      .select("station", "obs_date", "reading_id", "city", "loaded_at"))
-    clustered = typed.repartition("station", "obs_date")
-    versions = clustered.groupBy("station", "obs_date", "reading_id").agg(
+    versions = typed.groupBy("station", "obs_date", "reading_id").agg(
         F.first("city").alias("city"), F.first("loaded_at").alias("loaded_at"))
     best = F.max(F.struct("loaded_at", "reading_id", "city")).alias("best")
     return (versions.groupBy("station", "obs_date")
