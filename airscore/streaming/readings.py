@@ -42,6 +42,26 @@ def distinct_arrivals(stream: DataFrame) -> DataFrame:
                   .dropDuplicates(["reading_id", "loaded_at"]))
 
 
+def stage_collapsed(spark: SparkSession, source: str, staging: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> str:
+    """Copy arriving readings to ``staging`` with copies collapsed inside each micro-batch.
+
+    The collapse is an ordinary aggregation with a map-side combine, so a
+    reading delivered a great many times in one batch leaves one row per
+    task before anything is shuffled, and the stateful de-duplication
+    downstream sees at most one row per batch for it. Each batch writes its
+    own folder, replaced on replay; a replayed folder only repeats rows the
+    downstream de-duplication drops. Returns the pattern to stream from.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(
+            f"{staging}/b{batch_id:010d}")
+
+    _run(readings_stream(spark, source, max_files_per_trigger).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    return f"{staging}/*"
+
+
 @dataclass
 class StreamPaths:
     """Where a streaming job keeps its progress and its result table."""
@@ -70,7 +90,9 @@ def city_kpi_stream(spark: SparkSession, source: str, paths: StreamPaths,
 
     Counts are of distinct reading ids; means skip null and NaN.
     """
-    rows = distinct_arrivals(readings_stream(spark, source, max_files_per_trigger))
+    staged = stage_collapsed(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
+                             max_files_per_trigger)
+    rows = distinct_arrivals(readings_stream(spark, staged))
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(nan_to_null("aqi")).alias("aqi_mean"),
@@ -99,14 +121,16 @@ def late_grade_count_stream(spark: SparkSession, source: str, paths: StreamPaths
                 .withColumn("is_late", F.col("loaded_at") >
                             day_start_utc(F.date_add(F.col("day"), LATE_AFTER_DAYS))))
 
-    on_time = typed(readings_stream(spark, source, max_files_per_trigger)).where(~F.col("is_late"))
+    staged = stage_collapsed(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
+                             max_files_per_trigger)
+    on_time = typed(readings_stream(spark, staged)).where(~F.col("is_late"))
     counts = (on_time.groupBy("city", F.col("day").alias("obs_date"), "grade")
                      .agg(F.count(F.lit(1)).alias("readings"))
                      .withColumn("year", F.year("obs_date").cast("int")))
     table = VersionedTable(spark, paths.table, "year")
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
                .foreachBatch(_upsert_into(table, ["city", "obs_date", "grade"])))
-    late = typed(readings_stream(spark, source, max_files_per_trigger)).where(F.col("is_late"))
+    late = typed(readings_stream(spark, staged)).where(F.col("is_late"))
     _run(late.drop("day", "is_late").writeStream.format("parquet")
              .option("checkpointLocation", paths.checkpoint + "-late").option("path", late_path))
     return _read_or_empty(table, "city string, obs_date date, grade string, readings bigint")
