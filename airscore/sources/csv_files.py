@@ -35,7 +35,8 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     pass through as text.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
-                .option("inferSchema", False).csv(path))
+                .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     df = normalize_headers(raw)
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     cols = []

@@ -14,7 +14,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
+        # Spark's CSV writer trims cell text unless told not to; padded values
+        # such as " 优" must survive a round trip.
+        (writer.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
     else:
         raise ValueError(f"unknown table format {fmt}")
 
@@ -24,4 +28,5 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-                 .option("encoding", "UTF-8").csv(path))
+                 .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+                 .option("ignoreTrailingWhiteSpace", False).csv(path))
