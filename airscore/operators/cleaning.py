@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from airscore.functions.dates import parse_obs_date, season_of_month
 from airscore.functions.grades import grade_score
-from airscore.schema import CLEANED_COLUMNS, MEASURES, READINGS_COLUMNS
+from airscore.schema import CLEANED_COLUMNS, MEASURES
 
 IQR_FACTOR = 1.5
 
@@ -275,7 +275,7 @@ def readings_with_parsed_date(readings: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CleaningResult", "OutlierRound", "READINGS_COLUMNS", "clean", "clean_readings",
+    "CleaningResult", "OutlierRound", "clean", "clean_readings",
     "cleaning_audit", "complete_condition", "complete_readings", "drop_incomplete", "fences",
     "funnel_frame", "iqr_bounds", "iqr_cascade", "iqr_filter", "null_profile", "outlier_rounds",
     "readings_with_parsed_date", "with_derived_columns",
