@@ -71,3 +71,24 @@ def clean_and_summarise(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "tables", key)
     return run_cleaning(read_readings(spark, tables_dir), out,
                         result=cleaning_result(spark, tables_dir)).cleaned
+
+
+def _export_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    key = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
+    return work_path(spark, "exports", key, name)
+
+
+def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the cleaned-readings CSV export (UTF-8, one header row); return it read back."""
+    cleaned = cleaning_result(spark, tables_dir).cleaned
+    path = _export_dir(spark, tables_dir, "cleaned_readings_csv")
+    write_table(cleaned, path, "csv")
+    return read_written(spark, path, cleaned.schema, "csv")
+
+
+def export_city_stats_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the city-statistics CSV export (one flat header row); return it read back."""
+    stats = reports.city_stats(cleaning_result(spark, tables_dir).cleaned)
+    path = _export_dir(spark, tables_dir, "city_stats_csv")
+    write_table(stats, path, "csv")
+    return read_written(spark, path, CITY_STATS_SCHEMA, "csv")

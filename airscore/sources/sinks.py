@@ -27,6 +27,9 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     """Read a table written by ``write_table`` with its known schema."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
+    # The writer leaves a null cell empty and writes an empty string as "";
+    # a null marker that never occurs keeps the two apart when reading.
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
                  .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-                 .option("ignoreTrailingWhiteSpace", False).csv(path))
+                 .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0001")
+                 .option("emptyValue", "").csv(path))
