@@ -118,3 +118,40 @@ def city_spelling_variants(readings: DataFrame) -> DataFrame:
     return grouped.where((F.col("spellings") > 1) | F.exists(
         F.map_keys("variants"), lambda k: k != F.col("name"))).select(
         F.col("name").alias("city"), "spellings", "readings", "variants")
+
+
+def restatement_drift(readings: DataFrame) -> DataFrame:
+    """Station-days delivered in more than one version: first against newest.
+
+    Versions are distinct reading ids of a valid day, ordered by
+    ``loaded_at`` then reading id. For each restated station and day: the
+    number of versions, both versions' AQI and grade, the AQI change, whether
+    the grade changed, and how many days after the first the newest landed.
+    Copies collapse map-side before the version aggregate.
+    """
+    typed = (readings.withColumn("obs_date", parse_obs_date("obs_date"))
+                     .where(F.col("obs_date").isNotNull())
+                     .select("station", "obs_date", "reading_id", "city", "grade", "aqi",
+                             "loaded_at"))
+    versions = typed.groupBy("station", "obs_date", "reading_id").agg(
+        F.first("city").alias("city"), F.first("grade").alias("grade"),
+        F.first("aqi").alias("aqi"), F.first("loaded_at").alias("loaded_at"))
+    key = F.struct("loaded_at", "reading_id", "city", "grade", "aqi")
+    per_day = versions.groupBy("station", "obs_date").agg(
+        F.count(F.lit(1)).alias("versions"), F.min(key).alias("first"), F.max(key).alias("newest"))
+    return (per_day.where(F.col("versions") > 1)
+                   .select("station", "obs_date", F.col("newest.city").alias("city"), "versions",
+                           F.col("first.aqi").alias("first_aqi"),
+                           F.col("newest.aqi").alias("newest_aqi"),
+                           (F.col("newest.aqi") - F.col("first.aqi")).alias("aqi_change"),
+                           F.col("first.grade").alias("first_grade"),
+                           F.col("newest.grade").alias("newest_grade"),
+                           (~F.col("first.grade").eqNullSafe(F.col("newest.grade")))
+                           .alias("grade_changed"),
+                           (_utc_day("newest.loaded_at") - _utc_day("first.loaded_at"))
+                           .cast("int").alias("delay_days")))
+
+
+def _utc_day(ts: str):
+    """Days since 1970-01-01 in UTC, whatever the session time zone."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400))

@@ -74,3 +74,24 @@ SELECT name AS city, count(*) AS spellings, sum(n) AS readings,
 FROM counts GROUP BY name
 HAVING count(*) > 1 OR bool_or(city <> name)
 """
+
+RESTATEMENT_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT station, {PARSED_DAY} AS obs_date, reading_id, city, grade, aqi,
+         timezone('UTC', loaded_at) AS loaded_at
+  FROM aq_readings
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY station, obs_date) AS versions,
+         row_number() OVER (PARTITION BY station, obs_date ORDER BY loaded_at, reading_id) AS first_rn,
+         row_number() OVER (PARTITION BY station, obs_date
+                            ORDER BY loaded_at DESC, reading_id DESC) AS newest_rn
+  FROM v WHERE obs_date IS NOT NULL
+)
+SELECT n.station, n.obs_date, n.city, n.versions, f.aqi AS first_aqi, n.aqi AS newest_aqi,
+       n.aqi - f.aqi AS aqi_change, f.grade AS first_grade, n.grade AS newest_grade,
+       f.grade IS DISTINCT FROM n.grade AS grade_changed,
+       CAST(datediff('day', CAST(f.loaded_at AS DATE), CAST(n.loaded_at AS DATE)) AS INTEGER) AS delay_days
+FROM ranked n JOIN ranked f
+  ON f.station = n.station AND f.obs_date = n.obs_date AND f.first_rn = 1
+WHERE n.newest_rn = 1 AND n.versions > 1
+"""

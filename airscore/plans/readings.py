@@ -287,3 +287,8 @@ def station_days_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities delivered under padded or several spellings, with row counts per spelling."""
     return quality.city_spelling_variants(read_readings(spark, tables_dir))
+
+
+def restated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restated station-days: first against newest version."""
+    return quality.restatement_drift(read_readings(spark, tables_dir))

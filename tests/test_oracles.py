@@ -56,6 +56,7 @@ CASES = {
                       readings_sql.STREAM_LATEST_STATION_READING_SQL),
     "station_coverage": (readings.station_days_covered, quality_sql.STATION_COVERAGE_SQL),
     "city_spellings": (readings.city_spellings, quality_sql.CITY_SPELLING_VARIANTS_SQL),
+    "restatement_drift": (readings.restated_readings, quality_sql.RESTATEMENT_DRIFT_SQL),
 }
 
 

@@ -51,3 +51,15 @@ def test_city_spelling_variants_lists_only_names_to_repair(spark):
     got = quality.city_spelling_variants(readings_df(spark, rows)).collect()
     assert len(got) == 1
     assert got[0].city == "测试市" and got[0].variants == {"测试市": 1, "测试市 ": 1}
+
+
+def test_restatement_drift_first_against_newest(spark):
+    rows = [reading(1, aqi=60.0, grade="良", loaded_at=datetime(2020, 1, 2)),
+            reading(1, aqi=60.0, grade="良", loaded_at=datetime(2020, 1, 2)),
+            reading(2, aqi=120.0, grade="轻度污染", loaded_at=datetime(2020, 1, 12)),
+            reading(3, station="9002A", aqi=50.0)]
+    got = quality.restatement_drift(readings_df(spark, rows)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.versions, r.first_aqi, r.newest_aqi, r.aqi_change) == (2, 60.0, 120.0, 60.0)
+    assert r.grade_changed and r.delay_days == 10
