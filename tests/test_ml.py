@@ -164,3 +164,14 @@ def test_choose_bundles_rules(spark):
     assert got["forest"].action == "load" and got["forest"].model_id == 5
     assert got["network"].action == "train" and got["network"].model_id is None
     assert F is not None
+
+
+def test_one_task_training_equals_epoch_jobs(spark):
+    df, inputs, _ = _synthetic(spark, n=400, seed=9)
+    params = NetworkParams(epochs=6, patience=2, batch=8)
+    a = train_network(df, inputs, "score", params, one_task_when_single=True)
+    b = train_network(df, inputs, "score", params, one_task_when_single=False)
+    assert a.best_epoch == b.best_epoch and len(a.history) == len(b.history)
+    assert np.allclose(a.params, b.params, rtol=1e-9, atol=1e-12)
+    for x, y in zip(a.history, b.history):
+        assert np.isclose(x.val_loss, y.val_loss, rtol=1e-9) and np.isclose(x.loss, y.loss, rtol=1e-9)
