@@ -102,13 +102,13 @@ def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) ->
     keyed = feed.feed_versions(rows)
     if not table.exists():
         merged = feed.newest_versions(feed.landed_versions(readings).unionByName(keyed))
-        years = [r["year"] for r in merged.select("year").distinct().collect()]
+        table.write_version(merged)
     else:
         years = [r["year"] for r in keyed.select("year").distinct().collect()]
-        current = table.read().where(F.col("year").isin(*years))
-        merged = feed.newest_versions(current.unionByName(keyed.select(*current.columns)))
-    if years:
-        table.write_version(merged, years)
+        if years:
+            current = table.read().where(F.col("year").isin(*years))
+            merged = feed.newest_versions(current.unionByName(keyed.select(*current.columns)))
+            table.write_version(merged, years)
     if pending:
         spark.createDataFrame([(r,) for r in pending], "run_id string").write.mode(
             "append").parquet(merged_log)

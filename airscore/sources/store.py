@@ -100,6 +100,18 @@ class VersionedTable:
             out = part if out is None else out.unionByName(part)
         return out
 
+    def _written_values(self, base: str) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(base)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{self.partition_col}="
+        out = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(prefix):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
+
     def upsert(self, updates: DataFrame, keys: list[str]) -> None:
         """Replace the rows of ``updates`` by key; other rows stay as they are.
 
@@ -118,17 +130,22 @@ class VersionedTable:
             merged = updates
         self.write_version(merged, values)
 
-    def write_version(self, changed: DataFrame, changed_values: list[int]) -> None:
-        """Write the changed partitions as a new version and commit its manifest."""
+    def write_version(self, changed: DataFrame, changed_values: list[int] | None = None) -> None:
+        """Write the changed partitions as a new version and commit its manifest.
+
+        ``changed_values`` lists the partitions the update covers (a covered
+        partition left empty is dropped); None takes the partitions written.
+        """
         previous = self._manifest() or []
         version = 1 + max([r["version"] for r in previous], default=0)
         base = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         changed.write.mode("overwrite").partitionBy(self.partition_col).parquet(base)
+        written = self._written_values(base)
         entries = {r["value"]: (r["base"], r["path"]) for r in previous}
-        for value in changed_values:
-            path = f"{base}/{self.partition_col}={value}"
-            if path_exists(self.spark, path):
-                entries[value] = (base, path)
+        for value in (changed_values if changed_values is not None else written):
+            entries.pop(value, None)
+        for value in written:
+            entries[value] = (base, f"{base}/{self.partition_col}={value}")
         rows = [(version, int(v), b, p) for v, (b, p) in sorted(entries.items())]
         self.spark.createDataFrame(rows, "version int, value int, base string, path string") \
             .coalesce(1).write.mode("append").parquet(self.manifests)
