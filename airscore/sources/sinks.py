@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from airscore.session import path_exists
+
+
+class NotATableError(ValueError):
+    """The target exists but is not a table written by Spark, so it is left alone."""
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet or as UTF-8 CSV with a header row."""
+    """Replace the table at ``path`` with ``df`` as Parquet or as UTF-8 CSV with a header row.
+
+    Only a missing path or a folder that Spark wrote (it holds a ``_SUCCESS``
+    marker) is replaced; any other existing path raises ``NotATableError``.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        raise NotATableError(f"{path} exists and is not a table written by Spark")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

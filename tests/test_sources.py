@@ -50,3 +50,21 @@ def test_csv_sink_round_trip(spark, scratch):
     write_table(df, path, "csv")
     back = read_written(spark, path, df.schema, "csv")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_sink_refuses_to_replace_a_foreign_folder(spark, scratch):
+    import pytest
+
+    from airscore.sources.sinks import NotATableError
+    foreign = os.path.join(scratch, "user-folder")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("kept")
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(NotATableError):
+        write_table(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "notes.txt"))
+    table = os.path.join(scratch, "table")
+    write_table(df, table)
+    write_table(df, table)
+    assert spark.read.parquet(table).count() == 1
