@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airscore.functions.dates import parse_obs_date
@@ -155,3 +155,35 @@ def restatement_drift(readings: DataFrame) -> DataFrame:
 def _utc_day(ts: str):
     """Days since 1970-01-01 in UTC, whatever the session time zone."""
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400))
+
+
+EPISODE_AQI = 200.0
+EPISODE_MIN_DAYS = 2
+
+
+def pollution_episodes(readings: DataFrame, threshold: float = EPISODE_AQI,
+                       min_days: int = EPISODE_MIN_DAYS) -> DataFrame:
+    """Runs of consecutive days on which a station's newest reading has AQI above ``threshold``.
+
+    The newest version of each station and day is taken first (one row per
+    day, however often it was restated or copied), so each station's window
+    holds at most one row per calendar day. Consecutive polluted days share
+    ``day number - row number``; each run of at least ``min_days`` days is
+    one episode with its start, end, length, peak and mean AQI.
+    """
+    typed = (readings.withColumn("day", parse_obs_date("obs_date"))
+                     .where(F.col("day").isNotNull())
+                     .groupBy("station", "day")
+                     .agg(F.max(F.struct("loaded_at", "reading_id", "city", "aqi")).alias("v")))
+    # NaN orders above every number in Spark, so it is excluded explicitly.
+    polluted = typed.where((F.col("v.aqi") > F.lit(threshold)) & ~F.isnan("v.aqi")).select(
+        "station", "day", F.col("v.city").alias("city"), F.col("v.aqi").alias("aqi"))
+    w = Window.partitionBy("station").orderBy("day")
+    runs = polluted.withColumn("run", F.unix_date("day") - F.row_number().over(w))
+    episodes = runs.groupBy("station", "run").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"),
+        F.count(F.lit(1)).alias("days"), F.max("aqi").alias("peak_aqi"),
+        F.avg("aqi").alias("mean_aqi"),
+        F.max(F.struct("day", "city")).getField("city").alias("city"))
+    return episodes.where(F.col("days") >= min_days).select(
+        "station", "city", "start_day", "end_day", "days", "peak_aqi", "mean_aqi")

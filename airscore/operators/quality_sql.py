@@ -95,3 +95,20 @@ FROM ranked n JOIN ranked f
   ON f.station = n.station AND f.obs_date = n.obs_date AND f.first_rn = 1
 WHERE n.newest_rn = 1 AND n.versions > 1
 """
+
+POLLUTION_EPISODES_SQL = f"""
+WITH v AS (
+  SELECT station, {PARSED_DAY} AS day, city, aqi, loaded_at, reading_id FROM aq_readings
+), newest AS (
+  SELECT station, day, city, aqi FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, day ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM v WHERE day IS NOT NULL) WHERE rn = 1
+), polluted AS (
+  SELECT *, date_diff('day', DATE '1970-01-01', day)
+            - row_number() OVER (PARTITION BY station ORDER BY day) AS run
+  FROM newest WHERE aqi > 200 AND NOT isnan(aqi)
+)
+SELECT station, arg_max(city, day) AS city, min(day) AS start_day, max(day) AS end_day,
+       count(*) AS days, max(aqi) AS peak_aqi, avg(aqi) AS mean_aqi
+FROM polluted GROUP BY station, run HAVING count(*) >= 2
+"""

@@ -292,3 +292,8 @@ def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restated station-days: first against newest version."""
     return quality.restatement_drift(read_readings(spark, tables_dir))
+
+
+def station_pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of two or more consecutive days with AQI above 200, per station."""
+    return quality.pollution_episodes(read_readings(spark, tables_dir))

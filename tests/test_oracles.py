@@ -57,6 +57,8 @@ CASES = {
     "station_coverage": (readings.station_days_covered, quality_sql.STATION_COVERAGE_SQL),
     "city_spellings": (readings.city_spellings, quality_sql.CITY_SPELLING_VARIANTS_SQL),
     "restatement_drift": (readings.restated_readings, quality_sql.RESTATEMENT_DRIFT_SQL),
+    "pollution_episodes": (readings.station_pollution_episodes,
+                           quality_sql.POLLUTION_EPISODES_SQL),
 }
 
 

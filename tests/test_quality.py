@@ -63,3 +63,15 @@ def test_restatement_drift_first_against_newest(spark):
     r = got[0]
     assert (r.versions, r.first_aqi, r.newest_aqi, r.aqi_change) == (2, 60.0, 120.0, 60.0)
     assert r.grade_changed and r.delay_days == 10
+
+
+def test_pollution_episodes_use_newest_versions_and_consecutive_days(spark):
+    rows = [reading(1, obs_date="2020-01-01", aqi=250.0),
+            reading(2, obs_date="2020-01-02", aqi=180.0, loaded_at=datetime(2020, 1, 3)),
+            reading(3, obs_date="2020-01-02", aqi=260.0, loaded_at=datetime(2020, 1, 9)),
+            reading(4, obs_date="2020-01-03", aqi=float("nan")),
+            reading(5, obs_date="2020-01-05", aqi=300.0), reading(6, obs_date="2020-01-06", aqi=320.0),
+            reading(7, obs_date="2020-01-07", aqi=100.0), reading(8, obs_date="2020-01-09", aqi=400.0)]
+    got = sorted((str(r.start_day), r.days, r.peak_aqi)
+                 for r in quality.pollution_episodes(readings_df(spark, rows)).collect())
+    assert got == [("2020-01-01", 2, 260.0), ("2020-01-05", 2, 320.0)]
