@@ -128,6 +128,14 @@ def delivery_time(file_name: Column) -> Column:
 
 
 MERGED_COLUMNS = ["station", "obs_date", "city", "grade", *MEASURES, "origin"]
+# Partition of the current-readings table: the observation month as yyyymm.
+PERIOD = "period"
+
+
+def period_of(day: str) -> Column:
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
 VERSION_KEYS = ["version_time", "origin_rank", "id_key", "file_key", "line_key"]
 
 
@@ -144,7 +152,7 @@ def landed_versions(readings: DataFrame) -> DataFrame:
                             F.lit(None).cast("string").alias("file_key"),
                             F.lit(None).cast("int").alias("line_key"),
                             F.lit("landed").alias("origin"))
-                    .withColumn("year", F.year("obs_date").cast("int")))
+                    .withColumn(PERIOD, period_of("obs_date")))
 
 
 def feed_versions(feed_rows: DataFrame) -> DataFrame:
@@ -161,7 +169,7 @@ def feed_versions(feed_rows: DataFrame) -> DataFrame:
                              F.lit(None).cast("bigint").alias("id_key"),
                              F.col("file_name").alias("file_key"),
                              F.col("line_no").alias("line_key"), F.lit("feed").alias("origin"))
-                     .withColumn("year", F.year("obs_date").cast("int")))
+                     .withColumn(PERIOD, period_of("obs_date")))
 
 
 def newest_versions(keyed: DataFrame) -> DataFrame:
@@ -171,8 +179,8 @@ def newest_versions(keyed: DataFrame) -> DataFrame:
     combined map-side, so a station with many versions costs nothing extra.
     """
     best = F.max(F.struct(*VERSION_KEYS, "city", "grade", *MEASURES, "origin")).alias("w")
-    return (keyed.groupBy("year", "station", "obs_date").agg(best)
-                 .select("year", "station", "obs_date",
+    return (keyed.groupBy(PERIOD, "station", "obs_date").agg(best)
+                 .select(PERIOD, "station", "obs_date",
                          *[F.col(f"w.{c}").alias(c)
                            for c in VERSION_KEYS + ["city", "grade", *MEASURES, "origin"]]))
 

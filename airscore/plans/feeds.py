@@ -15,7 +15,7 @@ from airscore.sources.store import RunLog, VersionedTable
 from airscore.sources.tables import read_feed_lines, read_readings
 
 # Revision of the parsing rules; a change starts a fresh feed store.
-PARSER_REVISION = 1
+PARSER_REVISION = 2
 
 FEED_ROW_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -79,14 +79,14 @@ def ingested_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
     key = hashlib.md5(f"{tables_dir}|current|{PARSER_REVISION}".encode()).hexdigest()[:12]
-    return VersionedTable(spark, work_path(spark, "current", key), "year")
+    return VersionedTable(spark, work_path(spark, "current", key), feed.PERIOD)
 
 
 def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) -> None:
     """Upsert the feed runs not yet merged into the current readings table.
 
     The first run builds the table from the landed readings and the feed;
-    later runs rewrite only the years their feed rows touch. The merged run
+    later runs rewrite only the months their feed rows touch. The merged run
     ids are recorded after the new version is committed; a stop in between
     merges those runs again, which picks the same winners.
     """
@@ -104,11 +104,11 @@ def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) ->
         merged = feed.newest_versions(feed.landed_versions(readings).unionByName(keyed))
         table.write_version(merged)
     else:
-        years = [r["year"] for r in keyed.select("year").distinct().collect()]
-        if years:
-            current = table.read().where(F.col("year").isin(*years))
+        periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
+        if periods:
+            current = table.read().where(F.col(feed.PERIOD).isin(*periods))
             merged = feed.newest_versions(current.unionByName(keyed.select(*current.columns)))
-            table.write_version(merged, years)
+            table.write_version(merged, periods)
     if pending:
         spark.createDataFrame([(r,) for r in pending], "run_id string").write.mode(
             "append").parquet(merged_log)
