@@ -94,12 +94,13 @@ def _models_root(spark: SparkSession) -> str:
 def _find_bundle(spark: SparkSession, kind: str, settings: dict, fingerprint: str) -> B.Bundle | None:
     usable = B.usable_bundles(B.read_registry(spark, _registry_path(spark)), kind, settings)
     for row in usable.orderBy(F.desc("saved_at"), F.desc("model_id")).collect():
+        meta = B.read_meta(spark, row["artifact_path"])
+        if meta is None or meta.get("fingerprint") != fingerprint:
+            continue
         try:
-            bundle = B.load_bundle(spark, row["artifact_path"])
+            return B.load_bundle(spark, row["artifact_path"])
         except B.BundleError:
             continue
-        if bundle.fingerprint == fingerprint:
-            return bundle
     return None
 
 
