@@ -88,15 +88,12 @@ class VersionedTable:
         rows = self._manifest()
         if not rows:
             raise FileNotFoundError(f"no committed version of {self.root}")
-        paths = [r["path"] for r in rows]
-        return self.spark.read.option("basePath", rows[0]["base"]).parquet(*paths) \
-            if len({r["base"] for r in rows}) == 1 else self._read_mixed(rows)
-
-    def _read_mixed(self, rows) -> DataFrame:
-        out = None
+        by_base: dict[str, list[str]] = {}
         for r in rows:
-            part = self.spark.read.parquet(r["path"]).withColumn(
-                self.partition_col, F.lit(r["value"]).cast("int"))
+            by_base.setdefault(r["base"], []).append(r["path"])
+        out = None
+        for base, paths in sorted(by_base.items()):
+            part = self.spark.read.option("basePath", base).parquet(*paths)
             out = part if out is None else out.unionByName(part)
         return out
 
