@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airscore.functions.numeric import nan_to_null
@@ -15,11 +16,15 @@ from airscore.streaming.feed import feed_ingest_stream
 from airscore.plans.feeds import feed_rows, ingest_new_files
 
 
-def stage(df, folder, chunks, order_col):
-    """Write ``df`` as ``chunks`` files in ``order_col`` order, one sub-folder per chunk."""
-    ordered = df.withColumn("_chunk", F.ntile(chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+def stage(df, folder, chunks, order_col, only=None):
+    """Write ``df`` as ``chunks`` files in ``order_col`` order, one sub-folder per chunk.
+
+    ``only`` limits the write to some chunk numbers, to let files arrive later.
+    """
+    ordered = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(order_col)))
     for i in range(1, chunks + 1):
+        if only is not None and i not in only:
+            continue
         ordered.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.parquet(
             os.path.join(folder, f"part-{i:03d}"))
 
@@ -56,17 +61,12 @@ def test_city_kpis_any_batching_and_restart(spark, landed, scratch):
 
 
 def test_city_kpis_resume_after_stop(spark, landed, scratch):
-    staged = os.path.join(scratch, "landing")
-    stage(landed, staged, 4, "loaded_at")
+    live = os.path.join(scratch, "landing-live")
     paths = S.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "t"))
-    first_half = os.path.join(scratch, "landing-live")
-    os.makedirs(first_half)
-    for i in (1, 2):
-        os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(first_half, f"part-{i:03d}"))
-    S.city_kpi_stream(spark, sources(first_half), paths, 1)
-    for i in (3, 4):
-        os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(first_half, f"part-{i:03d}"))
-    got = S.city_kpi_stream(spark, sources(first_half), paths, 1).collect()
+    stage(landed, live, 4, "loaded_at", only={1, 2})
+    S.city_kpi_stream(spark, sources(live), paths, 1)
+    stage(landed, live, 4, "loaded_at", only={3, 4})
+    got = S.city_kpi_stream(spark, sources(live), paths, 1).collect()
     assert rounded(got) == rounded(batch_city_kpis(landed))
 
 
