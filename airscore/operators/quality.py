@@ -187,3 +187,28 @@ def pollution_episodes(readings: DataFrame, threshold: float = EPISODE_AQI,
         F.max(F.struct("day", "city")).getField("city").alias("city"))
     return episodes.where(F.col("days") >= min_days).select(
         "station", "city", "start_day", "end_day", "days", "peak_aqi", "mean_aqi")
+
+
+def exceedance_days(readings: DataFrame) -> DataFrame:
+    """Per city and year: station-days whose newest reading has AQI above 100 and above 200.
+
+    Each station-day counts once (its newest version; NaN and null AQI count
+    as neither). The worst station has the most days above 100, ties going
+    to the larger station code. The city is the text of each day's newest
+    version. Three aggregations, each combined map-side.
+    """
+    newest = (readings.withColumn("day", parse_obs_date("obs_date"))
+                      .where(F.col("day").isNotNull())
+                      .groupBy("station", "day")
+                      .agg(F.max(F.struct("loaded_at", "reading_id", "city", "aqi")).alias("v")))
+    aqi = F.col("v.aqi")
+    valid = aqi.isNotNull() & ~F.isnan(aqi)
+    per_station = newest.groupBy(F.col("v.city").alias("city"),
+                                 F.year("day").cast("int").alias("year"), "station").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(valid & (aqi > 100)).alias("over_100"),
+        F.count_if(valid & (aqi > 200)).alias("over_200"))
+    return per_station.groupBy("city", "year").agg(
+        F.sum("days").alias("station_days"), F.sum("over_100").alias("days_over_100"),
+        F.sum("over_200").alias("days_over_200"),
+        F.max(F.struct("over_100", "station")).getField("station").alias("worst_station"))

@@ -112,3 +112,22 @@ SELECT station, arg_max(city, day) AS city, min(day) AS start_day, max(day) AS e
        count(*) AS days, max(aqi) AS peak_aqi, avg(aqi) AS mean_aqi
 FROM polluted GROUP BY station, run HAVING count(*) >= 2
 """
+
+EXCEEDANCE_DAYS_SQL = f"""
+WITH v AS (
+  SELECT station, {PARSED_DAY} AS day, city, aqi, loaded_at, reading_id FROM aq_readings
+), newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, day ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM v WHERE day IS NOT NULL) WHERE rn = 1
+), per_station AS (
+  SELECT city, CAST(year(day) AS INTEGER) AS year, station, count(*) AS days,
+         count(*) FILTER (WHERE aqi IS NOT NULL AND NOT isnan(aqi) AND aqi > 100) AS over_100,
+         count(*) FILTER (WHERE aqi IS NOT NULL AND NOT isnan(aqi) AND aqi > 200) AS over_200
+  FROM newest GROUP BY ALL
+)
+SELECT city, year, CAST(sum(days) AS BIGINT) AS station_days,
+       CAST(sum(over_100) AS BIGINT) AS days_over_100, CAST(sum(over_200) AS BIGINT) AS days_over_200,
+       arg_max(station, (over_100, station)) AS worst_station
+FROM per_station GROUP BY city, year
+"""

@@ -297,3 +297,8 @@ def restated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more consecutive days with AQI above 200, per station."""
     return quality.pollution_episodes(read_readings(spark, tables_dir))
+
+
+def city_exceedance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and year, station-days above AQI 100 and 200, with the worst station."""
+    return quality.exceedance_days(read_readings(spark, tables_dir))

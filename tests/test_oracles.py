@@ -59,6 +59,7 @@ CASES = {
     "restatement_drift": (readings.restated_readings, quality_sql.RESTATEMENT_DRIFT_SQL),
     "pollution_episodes": (readings.station_pollution_episodes,
                            quality_sql.POLLUTION_EPISODES_SQL),
+    "exceedance_days": (readings.city_exceedance_days, quality_sql.EXCEEDANCE_DAYS_SQL),
 }
 
 

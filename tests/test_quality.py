@@ -75,3 +75,14 @@ def test_pollution_episodes_use_newest_versions_and_consecutive_days(spark):
     got = sorted((str(r.start_day), r.days, r.peak_aqi)
                  for r in quality.pollution_episodes(readings_df(spark, rows)).collect())
     assert got == [("2020-01-01", 2, 260.0), ("2020-01-05", 2, 320.0)]
+
+
+def test_exceedance_days_count_station_days_once(spark):
+    rows = [reading(1, obs_date="2020-01-01", aqi=150.0, loaded_at=datetime(2020, 1, 2)),
+            reading(2, obs_date="2020-01-01", aqi=90.0, loaded_at=datetime(2020, 1, 5)),
+            reading(3, obs_date="2020-01-02", aqi=250.0), reading(3, obs_date="2020-01-02", aqi=250.0),
+            reading(4, obs_date="2020-01-03", aqi=float("nan")),
+            reading(5, station="9002A", obs_date="2020-01-01", aqi=120.0)]
+    got = quality.exceedance_days(readings_df(spark, rows)).first()
+    assert (got.station_days, got.days_over_100, got.days_over_200) == (4, 2, 1)
+    assert got.worst_station == "9002A"
