@@ -46,25 +46,29 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and model bundles.
 
-    It is the folder the session names in ``spark.checkpoint.dir``. When that
-    is unset and Spark runs in local mode, a fresh folder is taken under the
-    system temporary folder and set as the checkpoint folder; on a cluster an
-    unset setting is an error, because a machine-local folder would not be
-    seen by the executors.
+    It is chosen once per Spark context: the folder that the session names in
+    ``spark.checkpoint.dir``, else the one given to ``setCheckpointDir``. When
+    neither is set and Spark runs in local mode, a fresh folder is taken under
+    the system temporary folder; on a cluster this is an error, because the
+    executors would not see a machine-local folder.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
+    sc = spark.sparkContext
+    chosen = getattr(sc, "_airscore_shared_dir", None)
+    if chosen:
+        return chosen
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    in_use = sc._jsc.sc().getCheckpointDir()
+    if not path and in_use.isDefined():
+        # Spark adds a folder of its own below the one it was given.
+        path = in_use.get().rstrip("/").rpartition("/")[0]
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="airscore-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not in_use.isDefined():
+        sc.setCheckpointDir(path)
+    sc._airscore_shared_dir = path.rstrip("/")
+    return sc._airscore_shared_dir
 
 
 WORKSPACE_CONF = "spark.airscore.workspace"
@@ -87,18 +91,10 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API."""
-    if is_local_path(path) and not path.startswith("file:"):
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def ship_package(spark: SparkSession) -> None:
