@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airscore.llm import decontamination, quality_rules
+from airscore.llm import decontamination, near_dedup, quality_rules
 from airscore.sources.tables import read_table
 
 
@@ -31,3 +31,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies of every document, over two-word shingles; the first is kept."""
+    found = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
