@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airscore.llm import decontamination, near_dedup, quality_rules
+from airscore.llm import chat, decontamination, near_dedup, quality_rules, sharding
 from airscore.sources.tables import read_table
 
 
@@ -37,3 +37,24 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies of every document, over two-word shingles; the first is kept."""
     found = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, for 40 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def chat_digest(conversations: DataFrame) -> DataFrame:
+    """Format text-only conversations and read turns and loss text back from the result."""
+    made = chat.format_conversations(conversations.withColumn("parts", chat.text_part(F.col("text"))))
+    read = made.withColumns({"turns": chat.read_turns(F.col("formatted")),
+                             "learned": chat.loss_text(F.col("formatted"), F.col("loss"))})
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
