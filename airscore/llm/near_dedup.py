@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airscore.llm.components import near_components
 from airscore.llm.storage import saved
-from airscore.llm.tokens import hashed_words, mix, pieces
+from airscore.llm.tokens import find_words, mix, pieces
 from airscore.session import ship_package
 
 # 20 bands of 4: a pair at similarity 0.8 shares no band with probability 3e-5.
@@ -32,7 +32,8 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words than a shingle has its whole sequence as the only
     one; a text without words has an empty set.
     """
-    hashes, first = hashed_words(texts)
+    found = find_words(texts)
+    hashes, first = found.hashes, found.first
     counts = np.diff(first)
     joined = np.zeros(len(hashes), dtype=np.uint64)
     for j in range(words):

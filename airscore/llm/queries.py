@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airscore.llm import chat, decontamination, near_dedup, quality_rules, sharding
+from airscore.llm import (
+    chat,
+    decontamination,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from airscore.llm.labels import held_out, training_sample
 from airscore.sources.tables import read_table
 
 
@@ -58,3 +67,23 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
         F.char_length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str, per_class: int = 2000) -> DataFrame:
+    """Quality of every document, learned from at most ``per_class`` labelled ones of each class."""
+    documents = read_table(spark, tables_dir, "documents")
+    sample = training_sample(documents, read_table(spark, tables_dir, "labels"), "quality",
+                             ~held_out("doc_id", 4, 2), per_class)
+    scored = quality_classifier.score_documents(documents, quality_classifier.train(sample))
+    return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str, per_class: int = 1500) -> DataFrame:
+    """Toxicity of every document, learned from at most ``per_class`` labelled ones of each class."""
+    documents = read_table(spark, tables_dir, "documents")
+    sample = training_sample(documents, read_table(spark, tables_dir, "labels"), "toxic",
+                             ~held_out("doc_id", 5, 0), per_class)
+    scored = toxicity.score_documents(documents, toxicity.train(sample))
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

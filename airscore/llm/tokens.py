@@ -7,6 +7,7 @@ buffer as an array of bytes avoids a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -62,17 +63,26 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
         at = end
 
 
-def hashed_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and where each text's words start.
+@dataclass(frozen=True)
+class Words:
+    """All words of a run of texts; text i has words ``first[i]:first[i + 1]``."""
 
-    Words lie between ASCII white space. ``fold`` lower-cases A-Z first.
-    Text i has the words ``hashes[first[i]:first[i + 1]]``.
-    """
+    hashes: np.ndarray
+    first: np.ndarray
+    begin: np.ndarray  # of a word's first and last byte in ``data``
+    end: np.ndarray
+    data: np.ndarray
+
+
+def find_words(texts: pa.Array, fold: bool = True) -> Words:
+    """Words between ASCII white space, with 64-bit hashes; ``fold`` lower-cases A-Z first."""
     data, starts = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
+        none = np.zeros(0, dtype=np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(starts), dtype=np.int64), none, none, data)
+    if fold:
+        data = _FOLD[data]
+    powers, inverses = _powers(1 << max(20, int(len(data)).bit_length()))
     inside = ~_IS_SPACE[data]
     bounds = starts[(starts > 0) & (starts < len(data))]
     begins = inside.copy()
@@ -81,8 +91,8 @@ def hashed_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.nda
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
     ends[bounds - 1] = inside[bounds - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+    begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[_FOLD[data] if fold else data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[last + 1] - sums[first]) * inverses[first])
-    return hashes, np.searchsorted(first, starts)
+    np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
+    hashes = mix((sums[end + 1] - sums[begin]) * inverses[begin])
+    return Words(hashes, np.searchsorted(begin, starts), begin, end, data)
