@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from airscore.llm import (
     chat,
     decontamination,
+    language_model,
     near_dedup,
+    packing,
     quality_classifier,
     quality_rules,
     sharding,
@@ -87,3 +89,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str, per_class: int = 1500)
     scored = toxicity.score_documents(documents, toxicity.train(sample))
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under models of the six sevenths it may learn from."""
+    held = held_out("doc_id", 7, 2)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held).alias("train"))
+    return language_model.score_documents(documents).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))

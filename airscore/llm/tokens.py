@@ -16,8 +16,8 @@ import pyarrow as pa
 # Text is worked on in pieces of about this many bytes, to stay within the CPU caches.
 PIECE_BYTES = 1 << 20
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32  # A-Z to a-z
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32  # A-Z to a-z
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODES = np.random.RandomState(7).randint(1, 2**63 - 1, 256).astype(np.uint64)
@@ -81,7 +81,7 @@ def find_words(texts: pa.Array, fold: bool = True) -> Words:
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), np.zeros(len(starts), dtype=np.int64), none, none, data)
     if fold:
-        data = _FOLD[data]
+        data = FOLD[data]
     powers, inverses = _powers(1 << max(20, int(len(data)).bit_length()))
     inside = ~_IS_SPACE[data]
     bounds = starts[(starts > 0) & (starts < len(data))]

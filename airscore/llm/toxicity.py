@@ -1,8 +1,8 @@
 """Toxicity by a bidirectional gated recurrent network with attention pooling.
 
 Every word enters as the sum of three learned vectors: of the word itself and
-of its first and last four characters. Texts are read in windows that overlap
-by half; the most toxic window decides. Training is back-propagation in NumPy
+of its first and last four characters. Texts are read in overlapping
+windows; the most toxic window decides. Training is back-propagation in NumPy
 through each training text's highest window.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from airscore.llm.tokens import find_words, pieces
 from airscore.session import ship_package
 
-WINDOW, STEP = 32, 16
+WINDOW, STEP = 32, 24
 BUCKETS = 1 << 13  # of each of the three inputs; one more row stands for padding
 WIDTH, HIDDEN = 6, 4
 
@@ -143,7 +143,7 @@ def _start(rows: np.ndarray, first: np.ndarray, labels: np.ndarray, rng: np.rand
     return p
 
 
-def train(sample: pa.Table, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Params:
+def train(sample: pa.Table, epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Params:
     """Fit on (text, label) rows with Adam."""
     rng = np.random.RandomState(seed)
     labels = sample["label"].to_numpy()
