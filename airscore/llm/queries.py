@@ -13,6 +13,7 @@ from airscore.llm import (
     chat,
     decontamination,
     language_model,
+    line_dedup,
     near_dedup,
     packing,
     quality_classifier,
@@ -103,3 +104,9 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that has text left once lines repeated across the corpus are gone."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents)
