@@ -138,7 +138,7 @@ def _start(rows: np.ndarray, first: np.ndarray, labels: np.ndarray, rng: np.rand
         p[name] = small(BUCKETS + 1, WIDTH) * 0.1
         seen = np.unique(text * (BUCKETS + 1) + rows[:-1, column])
         bucket, toxic = seen % (BUCKETS + 1), labels[seen // (BUCKETS + 1)] == 1
-        counts = [np.bincount(bucket[side], minlength=BUCKETS + 1) + 1.0 for side in (toxic, ~toxic)]
+        counts = [np.bincount(bucket[side], minlength=BUCKETS + 1) + 5.0 for side in (toxic, ~toxic)]
         p[name][:, 0] = np.log(counts[0] / counts[1])
     return p
 
