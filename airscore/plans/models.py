@@ -30,6 +30,7 @@ from airscore.ml.features import (
 from airscore.ml.forest import ForestParams, forest_predictions, importance_frame, importances, train_forest
 from airscore.ml.network import NetworkParams, history_frame, train_network
 from airscore.operators.assessment import (
+    analysis_prompts,
     assess_latest,
     standin_forest_prediction,
     standin_network_prediction,
@@ -363,3 +364,7 @@ def bundle_choice(spark: SparkSession, tables_dir: str, train_missing: bool = Tr
                 trainer(spark, tables_dir)
     return spark.createDataFrame(rows, decisions.schema)
 
+
+def model_city_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One language-model prompt per city, with the grades both trained models predict."""
+    return analysis_prompts(cleaned_readings(spark, tables_dir), livability_assessment(spark, tables_dir))
