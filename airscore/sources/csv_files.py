@@ -32,10 +32,11 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read raw reading exports: every cell as text, missing tokens as null, measures typed.
 
     Rows come back with ``obs_date`` still as text; unknown extra columns
-    pass through as text.
+    pass through as text. All files must have the same header; one that orders
+    its columns differently raises an error instead of mixing up values.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
-                .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+                .option("inferSchema", False).option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False).csv(path))
     df = normalize_headers(raw)
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])

@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 from airscore.session import path_exists
 
 
+# Microseconds and the offset, so that a timestamp survives a round trip.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class NotATableError(ValueError):
     """The target exists but is not a table written by Spark, so it is left alone."""
 
@@ -30,6 +34,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         # Spark's CSV writer trims cell text unless told not to; padded values
         # such as " 优" must survive a round trip.
         (writer.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+               .option("timestampFormat", TIMESTAMPS)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
     else:
@@ -45,4 +50,5 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
                  .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
                  .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0001")
+                 .option("multiLine", True).option("timestampFormat", TIMESTAMPS)
                  .option("emptyValue", "").csv(path))

@@ -120,8 +120,11 @@ class VersionedTable:
             return
         if self.exists():
             current = self.read().where(F.col(self.partition_col).isin(*values))
-            kept = current.join(updates.select(self.partition_col, *keys),
-                                [self.partition_col, *keys], "left_anti")
+            # Null keys match each other, so a null group is replaced like any other.
+            same = F.lit(True)
+            for key in [self.partition_col, *keys]:
+                same = same & F.col(f"c.{key}").eqNullSafe(F.col(f"u.{key}"))
+            kept = current.alias("c").join(updates.alias("u"), same, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
         else:
             merged = updates
@@ -136,7 +139,8 @@ class VersionedTable:
         previous = self._manifest() or []
         version = 1 + max([r["version"] for r in previous], default=0)
         base = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        changed.write.mode("overwrite").partitionBy(self.partition_col).parquet(base)
+        # Rows of a partition come together first, so files do not multiply with the tasks.
+        changed.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(self.partition_col).parquet(base)
         written = self._written_values(base)
         entries = {r["value"]: (r["base"], r["path"]) for r in previous}
         for value in (changed_values if changed_values is not None else written):

@@ -75,7 +75,12 @@ def _bucket(*cols: str):
 
 def _upsert_into(table: VersionedTable, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, keys)
+        # The upsert reads the batch several times; without this each read runs the stream's plan again.
+        batch.persist()
+        try:
+            table.upsert(batch, keys)
+        finally:
+            batch.unpersist()
     return handle
 
 
