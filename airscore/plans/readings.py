@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airscore.functions.dates import parse_obs_date, season_of_month
 from airscore.functions.grades import grade_score
-from airscore.operators import assessment, cleaning, quality, reports
+from airscore.operators import assessment, cleaning, comparisons, quality, reports
 from airscore.schema import CLEANED_COLUMNS
 from airscore.session import path_exists, work_path
 from airscore.sources.tables import read_readings
@@ -302,3 +302,18 @@ def station_pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFram
 def city_exceedance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and year, station-days above AQI 100 and 200, with the worst station."""
     return quality.exceedance_days(read_readings(spark, tables_dir))
+
+
+def ranked_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities of each year ranked by livability score and by days above AQI 100."""
+    return comparisons.city_ranking(read_readings(spark, tables_dir), cleaned_readings(spark, tables_dir))
+
+
+def yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's change from year to year over the same stations and calendar days."""
+    return comparisons.like_for_like_change(read_readings(spark, tables_dir))
+
+
+def leading_pollutants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's main pollutant per season."""
+    return comparisons.main_pollutants(read_readings(spark, tables_dir))
