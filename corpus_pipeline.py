@@ -25,7 +25,9 @@ from airscore.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break a rule of the current quality policy."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_rules.rule_ledger(rows).where(quality_rules.passes()).select("row.*")
+    # Written first: a filter pushed into the measurements would repeat them for every word.
+    ledger = saved(quality_rules.rule_ledger(rows).select("row", "failed_rules"))
+    return ledger.where(quality_rules.passes()).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
