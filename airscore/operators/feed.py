@@ -25,6 +25,9 @@ CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 PADDING = r"(?U)^\s+|\s+$"
 
+# Why a line is set aside whose file has not delivered its header.
+NO_HEADER = "no_header"
+
 TEXT_COLUMNS = ["city", "station", "obs_date", "grade"]
 FEED_COLUMNS = ["file_name", "line_no", "city", "station", "obs_date", "grade", *MEASURES]
 
@@ -73,7 +76,8 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
     """Every distinct data line with its parsed cells and the reason it is bad, if any.
 
     Columns: file_name, line_no, line, the typed reading columns, ``reason``
-    (null for a good line).
+    (null for a good line). Lines of a file without a line 1 have the reason
+    ``NO_HEADER``.
     """
     lines = distinct_lines(feed_lines)
     headers = (lines.where(F.col("line_no") == 1)
@@ -81,7 +85,7 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
     data = (lines.where(F.col("line_no") > 1)
                  .withColumn("text", F.regexp_replace(F.col("line"), "\r$", ""))
                  .where(F.col("text") != ""))
-    joined = data.join(headers, "file_name", "inner")
+    joined = data.join(headers, "file_name", "left")
     parsed = (joined.withColumn("fields", _fields(F.col("text")))
                     .where(~F.coalesce(_names(F.col("text")) == F.col("names"), F.lit(False))))
     missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])
@@ -95,7 +99,8 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
     for m in MEASURES:
         bad_number = bad_number | F.coalesce(~cols[m].rlike(NUMBER), F.lit(False))
     day = parse_obs_date(cols["obs_date"])
-    reason = (F.when(F.size("fields") != F.size("names"), F.lit("field_count"))
+    reason = (F.when(F.col("names").isNull(), F.lit(NO_HEADER))
+               .when(F.size("fields") != F.size("names"), F.lit("field_count"))
                .when(day.isNull(), F.lit("bad_date"))
                .when(bad_number, F.lit("bad_number")))
     typed = [cols[c].alias(c) for c in ["city", "station"]] + [day.alias("obs_date"),

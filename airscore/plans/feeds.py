@@ -15,7 +15,7 @@ from airscore.sources.store import RunLog, VersionedTable
 from airscore.sources.tables import read_feed_lines, read_readings
 
 # Revision of the parsing rules; a change starts a fresh feed store.
-PARSER_REVISION = 2
+PARSER_REVISION = 3
 
 FEED_ROW_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -28,6 +28,9 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
+LOADED_SCHEMA = "file_name string, lines bigint, mark bigint"
+HEADER_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields[:3])
+
 
 def feed_store(spark: SparkSession, source: str) -> RunLog:
     """The run log holding the typed rows, quarantine and loaded files of one feed source."""
@@ -36,25 +39,47 @@ def feed_store(spark: SparkSession, source: str) -> RunLog:
 
 
 def ingest_new_files(store: RunLog, feed_lines: DataFrame) -> str | None:
-    """Parse the files not yet recorded, write rows and quarantine, then record the files.
+    """Load the lines not yet loaded, whole files or pieces of them, in any order.
 
-    Returns the run id, or None when there was nothing new. Restarting after a
-    stop reprocesses only files whose run never committed.
+    A delivery whose line numbers were recorded before is skipped. Of other
+    files, only lines not yet loaded are parsed, with the header that an
+    earlier piece may have brought; lines set aside for want of a header are
+    tried again. Returns the run id, or None when there was nothing new.
+    Restarting after a stop repeats only runs that never committed.
     """
-    loaded = store.committed("file_name string").select("file_name")
-    new_lines = feed_lines.join(loaded, "file_name", "left_anti")
-    files = new_lines.select("file_name").distinct()
-    if files.isEmpty():
-        return None
-    run_id = store.new_run()
-    parsed = feed.parse_feed(new_lines).persist()
+    pieces = feed_lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no")).alias("mark"))
+    loaded = store.committed(LOADED_SCHEMA).select("file_name", "lines", "mark")
+    pieces = pieces.join(loaded, ["file_name", "lines", "mark"], "left_anti").persist()
     try:
-        store.write("rows", run_id, feed.good_feed_rows(parsed))
-        store.write("quarantine", run_id, feed.bad_feed_lines(parsed))
-        store.commit(run_id, files)
+        if pieces.isEmpty():
+            return None
+        files = pieces.select("file_name")
+
+        def earlier(name: str, schema: T.StructType) -> DataFrame:
+            return store.read(name, schema).join(files, "file_name", "left_semi")
+
+        aside = earlier("quarantine", QUARANTINE_SCHEMA)
+        waiting = F.col("reason") == feed.NO_HEADER
+        done = earlier("rows", FEED_ROW_SCHEMA).select("file_name", "line_no").union(
+            aside.where(~waiting).select("file_name", "line_no"))
+        lines = (feed_lines.select("file_name", "line_no", "line").join(files, "file_name", "left_semi")
+                 .unionByName(aside.where(waiting).drop("reason"))
+                 .unionByName(earlier("headers", HEADER_SCHEMA))
+                 .join(done, ["file_name", "line_no"], "left_anti"))
+        run_id = store.new_run()
+        parsed = feed.parse_feed(lines).persist()
+        try:
+            store.write("rows", run_id, feed.good_feed_rows(parsed))
+            store.write("quarantine", run_id, feed.bad_feed_lines(parsed))
+            store.write("headers", run_id, feed_lines.where("line_no = 1").select("file_name", "line_no", "line")
+                        .join(files, "file_name", "left_semi"))
+            store.commit(run_id, pieces)
+        finally:
+            parsed.unpersist()
+        return run_id
     finally:
-        parsed.unpersist()
-    return run_id
+        pieces.unpersist()
 
 
 def feed_rows(store: RunLog) -> DataFrame:
@@ -62,7 +87,11 @@ def feed_rows(store: RunLog) -> DataFrame:
 
 
 def quarantined_lines(store: RunLog) -> DataFrame:
-    return store.read("quarantine", QUARANTINE_SCHEMA)
+    """Bad lines; those without a header count until their file's header arrives."""
+    headers = store.read("headers", HEADER_SCHEMA).select("file_name").distinct().withColumn("known", F.lit(True))
+    found = store.read("quarantine", QUARANTINE_SCHEMA).join(headers, "file_name", "left")
+    return (found.where((F.col("reason") != feed.NO_HEADER) | F.col("known").isNull())
+            .drop("known").dropDuplicates(["file_name", "line_no"]))
 
 
 def normalised_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,35 +112,49 @@ def current_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
 
 
 def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) -> None:
-    """Upsert the feed runs not yet merged into the current readings table.
+    """Bring the current-readings table up to date with new landed files and feed runs.
 
-    The first run builds the table from the landed readings and the feed;
-    later runs rewrite only the months their feed rows touch. The merged run
-    ids are recorded after the new version is committed; a stop in between
-    merges those runs again, which picks the same winners.
+    Only the months that new rows touch are rewritten. The table is built
+    afresh when it does not exist, or when a landed file that it holds was
+    replaced or removed. What was merged is recorded after the new version is
+    committed; a stop in between merges it again, which picks the same winners.
     """
     spark = table.spark
-    merged_log = f"{table.root}/_merged_runs"
+    runs_log, files_log = f"{table.root}/_merged_runs", f"{table.root}/_merged_files"
     committed = store.committed("file_name string").select("run_id").distinct()
-    done = (spark.read.parquet(merged_log) if path_exists(spark, merged_log)
-            else spark.createDataFrame([], "run_id string"))
-    pending = [r["run_id"] for r in committed.join(done, "run_id", "left_anti").collect()]
-    if table.exists() and not pending:
-        return
-    rows = store.read("rows", FEED_ROW_SCHEMA, runs=pending)
-    keyed = feed.feed_versions(rows)
-    if not table.exists():
-        merged = feed.newest_versions(feed.landed_versions(readings).unionByName(keyed))
-        table.write_version(merged)
-    else:
-        periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
-        if periods:
-            current = table.read().where(F.col(feed.PERIOD).isin(*periods))
-            merged = feed.newest_versions(current.unionByName(keyed.select(*current.columns)))
-            table.write_version(merged, periods)
-    if pending:
-        spark.createDataFrame([(r,) for r in pending], "run_id string").write.mode(
-            "append").parquet(merged_log)
+    files = readings.select(F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.file_modification_time").alias("modified")).distinct().persist()
+
+    def merged(path: str, schema: str) -> DataFrame:
+        return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    try:
+        known = merged(files_log, "file string, modified timestamp")
+        rebuild = not table.exists() or not known.join(files, ["file", "modified"], "left_anti").isEmpty()
+        if rebuild:
+            runs = [r["run_id"] for r in committed.collect()]
+            both = feed.landed_versions(readings).unionByName(
+                feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
+            table.write_version(feed.newest_versions(both), table.values())
+            files.write.mode("overwrite").parquet(files_log)
+        else:
+            runs = [r["run_id"] for r in committed.join(merged(runs_log, "run_id string"), "run_id", "left_anti").collect()]
+            fresh = [r["file"] for r in files.join(known, ["file", "modified"], "left_anti").collect()]
+            if not runs and not fresh:
+                return
+            landed = readings.where(F.col("_metadata.file_path").isin(*fresh) if fresh else F.lit(False))
+            keyed = feed.landed_versions(landed).unionByName(
+                feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
+            periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
+            if periods:
+                current = table.read().where(F.col(feed.PERIOD).isin(*periods))
+                table.write_version(feed.newest_versions(current.unionByName(keyed.select(*current.columns))), periods)
+            if fresh:
+                files.where(F.col("file").isin(*fresh)).write.mode("append").parquet(files_log)
+        if runs:
+            spark.createDataFrame([(r,) for r in runs], "run_id string").write.mode("append").parquet(runs_log)
+    finally:
+        files.unpersist()
 
 
 def merged_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._manifest() is not None
 
+    def values(self) -> list[int]:
+        """The partitions that the table holds."""
+        return [r["value"] for r in self._manifest() or []]
+
     def read(self) -> DataFrame:
         rows = self._manifest()
         if not rows:

@@ -86,13 +86,30 @@ def test_uncommitted_run_is_invisible(spark, scratch):
     assert feed_rows(store).count() == 3
 
 
+def test_files_may_arrive_in_pieces(spark, scratch):
+    whole = lines_df(spark, FILES)
+    want = sorted(feed.ingest_feed(whole).collect())
+    head, rest = whole.where("line_no <= 2"), whole.where("line_no > 2")
+    for name, parts in (("head-first", [head, rest, rest]), ("head-last", [rest, head, whole])):
+        store = RunLog(spark, f"{scratch}/{name}")
+        for part in parts:
+            ingest_new_files(store, part)
+        assert sorted(feed_rows(store).collect()) == want
+        assert quarantined_lines(store).count() == 3
+    store = RunLog(spark, f"{scratch}/no-header")
+    ingest_new_files(store, rest)
+    assert {r.reason for r in quarantined_lines(store).collect()} == {feed.NO_HEADER}
+
+
 def test_merge_prefers_newer_and_is_idempotent(spark, scratch):
     from datetime import datetime
-    landed = readings_df(spark, [
+    rows = readings_df(spark, [
         reading(1, station="9001A", obs_date="2020-01-04", aqi=10.0, loaded_at=datetime(2020, 1, 5, 6)),
         reading(2, station="9001A", obs_date="2020-01-05", aqi=11.0, loaded_at=datetime(2020, 1, 5)),
         reading(3, station="9003A", obs_date="2020-01-05", aqi=12.0, loaded_at=datetime(2020, 1, 6)),
     ])
+    rows.write.parquet(scratch + "/landed")
+    landed = spark.read.parquet(scratch + "/landed")
     store = RunLog(spark, scratch + "/feed")
     ingest_new_files(store, lines_df(spark, FILES))
     merged = {(r.station, str(r.obs_date)): r for r in feed.merge_feed(landed, feed_rows(store)).collect()}
@@ -107,3 +124,14 @@ def test_merge_prefers_newer_and_is_idempotent(spark, scratch):
     assert sorted(table.read().select(*feed.MERGED_COLUMNS).collect()) == once
     assert {(r.station, str(r.obs_date)): r.origin for r in once} == {
         k: v.origin for k, v in merged.items()}
+
+    def check(mode, *more):
+        readings_df(spark, more).write.mode(mode).parquet(scratch + "/landed")
+        now = spark.read.parquet(scratch + "/landed")
+        upsert_current(table, store, now)
+        assert sorted(table.read().select(*feed.MERGED_COLUMNS).collect()) == sorted(
+            feed.merge_feed(now, feed_rows(store)).collect())
+
+    check("append", reading(4, station="9001A", obs_date="2020-01-04", aqi=20.0, loaded_at=datetime(2020, 2, 1)),
+          reading(5, station="9009A", obs_date="2020-03-04"))
+    check("overwrite", reading(6, station="9009A", obs_date="2020-04-04"))
