@@ -1,9 +1,9 @@
 """Streaming jobs over landed readings as they arrive.
 
 The source is a folder of Parquet files with the landed-readings schema,
-read in arrival (``loaded_at``) order. Repeated deliveries are dropped with
-Spark's streaming de-duplication; copies share their ``loaded_at``, so the
-watermark on it bounds the de-duplication state. Aggregates live in Spark's
+in any order. Arrivals are first staged with repeated deliveries dropped;
+copies share their ``loaded_at``, so only rows of the same load times are
+searched for them, and no reading is ever too late. Aggregates live in Spark's
 state store under the checkpoint; every micro-batch's changed rows are
 upserted into a versioned table by key, which makes a replayed batch
 harmless. Results do not depend on how the arrivals are batched.
@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from airscore.functions.dates import day_start_utc, parse_obs_date
 from airscore.functions.numeric import nan_to_null
 from airscore.schema import READINGS_SCHEMA
+from airscore.session import path_exists
 from airscore.sources.store import VersionedTable
 
-# Copies of a delivered row carry the same loaded_at; this bounds how long
-# a seen reading id is remembered once later rows have arrived.
-DEDUPE_WATERMARK = "1 hour"
 LATE_AFTER_DAYS = 8
 KEY_BUCKETS = 16
 
@@ -36,26 +34,33 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Each reading id once, whenever its copies arrive."""
-    return (stream.withWatermark("loaded_at", DEDUPE_WATERMARK)
-                  .dropDuplicates(["reading_id", "loaded_at"]))
+def stage_distinct(spark: SparkSession, source: str, staging: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> str:
+    """Copy arriving readings to ``staging``, each reading id once, whenever its copies arrive.
 
-
-def stage_collapsed(spark: SparkSession, source: str, staging: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> str:
-    """Copy arriving readings to ``staging`` with copies collapsed inside each micro-batch.
-
-    The collapse is an ordinary aggregation with a map-side combine, so a
-    reading delivered a great many times in one batch leaves one row per
-    task before anything is shuffled, and the stateful de-duplication
-    downstream sees at most one row per batch for it. Each batch writes its
-    own folder, replaced on replay; a replayed folder only repeats rows the
-    downstream de-duplication drops. Returns the pattern to stream from.
+    Copies within a micro-batch collapse in an aggregation with a map-side
+    combine, so a reading delivered a great many times stays cheap. Copies of
+    staged readings are found among the rows with load times of this batch,
+    which Parquet statistics narrow to few files. Each batch writes its own
+    folder; one that is complete is left alone, so a replay adds nothing.
+    Returns the pattern to stream from.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(
-            f"{staging}/b{batch_id:010d}")
+        folder = f"b{batch_id:010d}"
+        if path_exists(spark, f"{staging}/{folder}/_SUCCESS"):
+            return
+        fresh = batch.dropDuplicates(["reading_id"]).persist()
+        try:
+            span = fresh.agg(F.min("loaded_at").alias("low"), F.max("loaded_at").alias("high")).first()
+            kept = fresh
+            if path_exists(spark, staging):
+                known = (spark.read.schema(READINGS_SCHEMA).parquet(f"{staging}/*")
+                         .where(~F.col("_metadata.file_path").contains(f"/{folder}/"))
+                         .where(F.col("loaded_at").between(span["low"], span["high"]) | F.col("loaded_at").isNull()))
+                kept = fresh.join(known.select("reading_id"), "reading_id", "left_anti")
+            kept.select(*batch.columns).write.mode("overwrite").parquet(f"{staging}/{folder}")
+        finally:
+            fresh.unpersist()
 
     _run(readings_stream(spark, source, max_files_per_trigger).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle))
@@ -95,9 +100,9 @@ def city_kpi_stream(spark: SparkSession, source: str, paths: StreamPaths,
 
     Counts are of distinct reading ids; means skip null and NaN.
     """
-    staged = stage_collapsed(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
-                             max_files_per_trigger)
-    rows = distinct_arrivals(readings_stream(spark, staged))
+    staged = stage_distinct(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
+                            max_files_per_trigger)
+    rows = readings_stream(spark, staged)
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(nan_to_null("aqi")).alias("aqi_mean"),
@@ -121,13 +126,12 @@ def late_grade_count_stream(spark: SparkSession, source: str, paths: StreamPaths
     """
     def typed(stream: DataFrame) -> DataFrame:
         day = parse_obs_date("obs_date")
-        return (distinct_arrivals(stream)
-                .withColumn("day", day).where(F.col("day").isNotNull())
+        return (stream.withColumn("day", day).where(F.col("day").isNotNull())
                 .withColumn("is_late", F.col("loaded_at") >
                             day_start_utc(F.date_add(F.col("day"), LATE_AFTER_DAYS))))
 
-    staged = stage_collapsed(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
-                             max_files_per_trigger)
+    staged = stage_distinct(spark, source, paths.table + "-staged", paths.checkpoint + "-staged",
+                            max_files_per_trigger)
     on_time = typed(readings_stream(spark, staged)).where(~F.col("is_late"))
     counts = (on_time.groupBy("city", F.col("day").alias("obs_date"), "grade")
                      .agg(F.count(F.lit(1)).alias("readings"))

@@ -70,6 +70,17 @@ def test_city_kpis_resume_after_stop(spark, landed, scratch):
     assert rounded(got) == rounded(batch_city_kpis(landed))
 
 
+def test_late_files_and_copies_in_other_batches_count_once(spark, landed, scratch):
+    live = os.path.join(scratch, "landing-late")
+    paths = S.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "t"))
+    for chunk in (3, 1, 2):
+        stage(landed, live, 3, "loaded_at", only={chunk})
+        S.city_kpi_stream(spark, sources(live), paths)
+    landed.where("reading_id % 5 = 0").coalesce(1).write.parquet(os.path.join(live, "again"))
+    got = S.city_kpi_stream(spark, sources(live), paths).collect()
+    assert rounded(got) == rounded(batch_city_kpis(landed))
+
+
 def test_latest_station_and_late_counts(spark, landed, scratch):
     from airscore.functions.dates import day_start_utc, parse_obs_date
     staged = os.path.join(scratch, "landing")
