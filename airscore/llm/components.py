@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from airscore.llm.storage import saved
 
+# Up to this size, a bucket's members are joined pair by pair.
+PAIRED_MEMBERS = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Distributed union-find over links (a, b): (node, component) of every linked node.
@@ -47,7 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame],
-                    similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    similar: Callable[[DataFrame], DataFrame],
+                    compare_large: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components of similar items: (node, component) for every item with a similar one.
 
     ``members`` holds (node, size, buckets): distinct items, the size of their
@@ -58,6 +62,10 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
     Every member of a bucket is first compared with the bucket's smallest
     node, which settles large groups of copies in linear work. Only members
     that then still lie in different components are compared with each other.
+    In buckets of over ``PAIRED_MEMBERS``, ``compare_large`` does this where
+    given: it takes (bucket, node, component, n, total), with the bucket's
+    number of members and sum of sizes, and the sets, and returns links (a, b)
+    that connect what is similar.
     """
     keys = saved(members.select("node", "size", F.explode("buckets").alias("bucket")))
     heads = keys.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -76,12 +84,17 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
     labelled = shared.join(found, "node", "left").select(
         "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_keys = saved(labelled.join(mixed.select("bucket"), "bucket", "left_semi"))
-    one, other = open_keys.alias("x"), open_keys.alias("y")
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("n"), F.sum("size").alias("total")).where("low < high").drop("low", "high")
+    open_keys = saved(labelled.join(mixed, "bucket"))
+    paired = open_keys if compare_large is None else open_keys.where(F.col("n") <= PAIRED_MEMBERS)
+    one, other = paired.alias("x"), paired.alias("y")
     rest = (one.join(other, F.col("x.bucket") == F.col("y.bucket"))
             .where("x.component < y.component and x.size * 5 >= y.size * 4 and y.size * 5 >= x.size * 4")
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
             .distinct().join(star, ["a", "b"], "left_anti"))
-    more = saved(checked(rest))
+    more = checked(rest)
+    if compare_large is not None:
+        more = more.union(compare_large(open_keys.where(F.col("n") > PAIRED_MEMBERS), sets))
+    more = saved(more)
     return found if more.isEmpty() else connected_components(links.union(more))

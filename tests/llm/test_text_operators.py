@@ -88,6 +88,23 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_large_groups_near_the_threshold_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 40)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(160):
+        changed = set(rng.sample(range(120), rng.choice([3, 6, 8, 9, 30])))
+        rows.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(base))))
+    sets = {i: set(zip(t.split(), t.split()[1:], strict=False)) for i, t in rows}
+    least = {i: i for i in sets}
+    for _ in range(8):
+        least = {i: min(least[j] for j, b in sets.items() if 5 * len(a & b) >= 4 * len(a | b)) for i, a in sets.items()}
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == least
+    assert 5 < len(set(least.values())) < 150
+
+
 def test_components_follow_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (50, 50)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(chain).collect()}
