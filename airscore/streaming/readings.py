@@ -80,12 +80,10 @@ def _bucket(*cols: str):
 
 def _upsert_into(table: VersionedTable, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch several times; without this each read runs the stream's plan again.
-        batch.persist()
-        try:
-            table.upsert(batch, keys)
-        finally:
-            batch.unpersist()
+        # The upsert reads the changed rows several times; reading the batch itself would run the stream's plan again.
+        changed = f"{table.root}-changed"
+        batch.write.mode("overwrite").parquet(changed)
+        table.upsert(table.spark.read.schema(batch.schema).parquet(changed), keys)
     return handle
 
 
