@@ -99,7 +99,7 @@ def _synthetic(spark, n=1200, seed=5):
 @pytest.mark.parametrize("rows_per_shard", [10_000, 400])
 def test_network_beats_mean_and_stops_early(spark, rows_per_shard):
     df, inputs, y = _synthetic(spark)
-    params = NetworkParams(epochs=25, patience=4, batch=8, max_rows_per_shard=rows_per_shard)
+    params = NetworkParams(epochs=25, patience=4, batch=8, rows_per_shard=rows_per_shard)
     model = train_network(df, inputs, "score", params)
     hist = model.history
     assert [h.epoch for h in hist] == list(range(1, len(hist) + 1))
@@ -166,12 +166,11 @@ def test_choose_bundles_rules(spark):
     assert F is not None
 
 
-def test_one_task_training_equals_epoch_jobs(spark):
-    df, inputs, _ = _synthetic(spark, n=400, seed=9)
-    params = NetworkParams(epochs=6, patience=2, batch=8)
-    a = train_network(df, inputs, "score", params, one_task_when_single=True)
-    b = train_network(df, inputs, "score", params, one_task_when_single=False)
-    assert a.best_epoch == b.best_epoch and len(a.history) == len(b.history)
-    assert np.allclose(a.params, b.params, rtol=1e-9, atol=1e-12)
-    for x, y in zip(a.history, b.history):
-        assert np.isclose(x.val_loss, y.val_loss, rtol=1e-9) and np.isclose(x.loss, y.loss, rtol=1e-9)
+def test_network_learns_as_well_in_many_shards(spark):
+    df, inputs, y = _synthetic(spark, n=8000, seed=9)
+    pdf = df.toPandas()
+    held = pdf[pdf["is_validation"]]
+    for rows_per_shard in (8000, 1000):
+        model = train_network(df, inputs, "score", NetworkParams(epochs=30, rows_per_shard=rows_per_shard))
+        error = predict(model.layout, model.params, held[inputs].to_numpy()) - held["score"]
+        assert 1 - float(np.mean(error ** 2)) / float(np.var(held["score"])) > 0.8
