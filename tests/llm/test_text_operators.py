@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airscore.llm import (
+    blocks,
     chat,
     components,
     decontamination,
@@ -89,7 +90,7 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
 
 
 def test_large_groups_near_the_threshold_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 40)
+    monkeypatch.setattr(blocks, "BLOCK_SETS", 40)
     rng = random.Random(3)
     base = [f"w{i}" for i in range(120)]
     rows = []
@@ -120,6 +121,16 @@ def test_repeated_lines_keep_the_first(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_lines_around_a_common_passage_lose_only_their_twins(spark, monkeypatch):
+    monkeypatch.setattr(components, "PAIRED_MEMBERS", 4)
+    rng = random.Random(4)
+    passage = "".join(rng.choices(string.ascii_lowercase + " ", k=200))
+    lines = [passage + "".join(rng.choices(string.ascii_lowercase, k=100)) for _ in range(80)]
+    rows = list(enumerate(lines + [line[:-1] + "#" for line in lines[-20:]]))
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(80))
+
+
 def test_shards_are_even_and_gapless(spark, documents, nothing):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same text").otherwise(
         F.repeat(F.lit("x"), (F.col("id") % 90).cast("int"))).alias("text"))
