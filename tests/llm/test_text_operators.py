@@ -117,10 +117,18 @@ def test_repeated_lines_keep_the_first(spark, nothing):
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line.replace('a', 'e', 1)}\nshort\nnew"), (3, line), (4, None), (5, "")]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "short\nnew", 4: None, 5: ""}
+    assert got == {1: rows[0][1], 2: "new", 4: None, 5: ""}
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_lose_their_copies(spark):
+    notice = "All rights reserved.\nok\n\nSee the license."
+    rows = [(1, f"{notice}\nfirst"), (2, f"second\n{notice}"), (3, "All rights deserved\nno\n\nthird"), (4, notice)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "second\n", 3: rows[2][1]}
+
+
 def test_lines_around_a_common_passage_lose_only_their_twins(spark, monkeypatch):
     monkeypatch.setattr(components, "PAIRED_MEMBERS", 4)
     rng = random.Random(4)
