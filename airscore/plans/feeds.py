@@ -15,7 +15,7 @@ from airscore.sources.store import RunLog, VersionedTable
 from airscore.sources.tables import read_feed_lines, read_readings
 
 # Revision of the parsing rules; a change starts a fresh feed store.
-PARSER_REVISION = 3
+PARSER_REVISION = 4
 
 FEED_ROW_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -47,7 +47,8 @@ def ingest_new_files(store: RunLog, feed_lines: DataFrame) -> str | None:
     tried again. Returns the run id, or None when there was nothing new.
     Restarting after a stop repeats only runs that never committed.
     """
-    pieces = feed_lines.groupBy("file_name").agg(
+    # Lines that come twice would cancel out in the mark.
+    pieces = feed_lines.select("file_name", "line_no").distinct().groupBy("file_name").agg(
         F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no")).alias("mark"))
     loaded = store.committed(LOADED_SCHEMA).select("file_name", "lines", "mark")
     pieces = pieces.join(loaded, ["file_name", "lines", "mark"], "left_anti").persist()

@@ -101,6 +101,15 @@ def test_files_may_arrive_in_pieces(spark, scratch):
     assert {r.reason for r in quarantined_lines(store).collect()} == {feed.NO_HEADER}
 
 
+def test_doubled_pieces_of_equal_length_are_all_loaded(spark, scratch):
+    whole = lines_df(spark, FILES).where("file_name = 'inbox/20200105/a.csv'")
+    store = RunLog(spark, scratch + "/feed")
+    for piece in (whole.where("line_no in (1, 2)"), whole.where("line_no in (3, 4)")):
+        ingest_new_files(store, piece.unionByName(piece))
+    assert sorted(r.line_no for r in feed_rows(store).collect()) == [2, 3]
+    assert ingest_new_files(store, whole.where("line_no in (3, 4)")) is None
+
+
 def test_merge_prefers_newer_and_is_idempotent(spark, scratch):
     from datetime import datetime
     rows = readings_df(spark, [
