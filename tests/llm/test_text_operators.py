@@ -129,6 +129,22 @@ def test_short_lines_lose_their_copies(spark):
     assert got == {1: rows[0][1], 2: "second\n", 3: rows[2][1]}
 
 
+def test_similar_lines_share_a_band(spark):
+    rng, pairs = random.Random(5), []
+    while len(pairs) < 3000:
+        line = "".join(rng.choices(string.ascii_lowercase, k=300))
+        other = list(line)
+        for at in rng.sample(range(300), 4):
+            other[at] = "#"
+        a, b = ({t[i:i + 8] for i in range(293)} for t in (line, "".join(other)))
+        if 0.8 <= len(a & b) / len(a | b) < 0.83:
+            pairs.append((line, "".join(other)))
+    lines = spark.createDataFrame([(2 * i + j, t) for i, p in enumerate(pairs) for j, t in enumerate(p)],
+                                  "node long, line string")
+    keys = {r.node: set(r.buckets) for r in line_dedup._signatures(lines).collect()}
+    assert sum(not keys[2 * i] & keys[2 * i + 1] for i in range(len(pairs))) <= 1
+
+
 def test_lines_around_a_common_passage_lose_only_their_twins(spark, monkeypatch):
     monkeypatch.setattr(components, "PAIRED_MEMBERS", 4)
     rng = random.Random(4)
