@@ -1,20 +1,20 @@
 """Text likelihood by prediction by partial matching (PPM) over bytes.
 
-Counts of all four-byte runs of the training texts form a trie of contexts up
-to three bytes long. A byte is predicted from the longest known context. A
-byte new to it escapes to the next shorter one, where the bytes already ruled
-out are excluded. Each distinct byte gives half of one of its occurrences
-to the escape (method D). The trained trie is fixed, so all its predictions are worked out
-once, as a table, and scoring looks them up.
+Counts of all six-byte runs of the training texts give every context of up to
+five bytes. A byte is predicted from the longest known context. A byte new to
+it escapes to the next shorter one, where the bytes already ruled out are
+excluded. Each distinct byte gives half of one of its occurrences to the escape
+(method D). The trained counts are fixed, so the chance of every run that occurs
+is worked out once, and each chunk of texts gets those of its own runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +23,28 @@ from airscore.llm.storage import saved
 from airscore.llm.tokens import FOLD, find_words, pieces, text_bytes
 from airscore.session import ship_package
 
-DEPTH = 3
+DEPTH = 5
 # No UTF-8 text holds this byte: it stands before each text and ends it.
 EDGE = 0xFF
-# Memory bound of the broadcast trie: the most frequent three-byte contexts stay,
-# and any other text position is predicted from its two-byte context.
-MAX_CONTEXTS = 1 << 16
+# Runs whose last context bytes, this many, are equal have their chances worked out together;
+# what shorter contexts need is the counts of at most 65,536 two-byte runs.
+SHARED = 2
+# About this many runs are worked out in one task.
+PART_RUNS = 1 << 19
 # Texts scored together with the counts of their words, in bytes.
 CHUNK_BYTES = 16 << 20
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The four-byte run ending at each byte and at each text's end, and where texts start."""
+    """The run of ``DEPTH + 1`` bytes ending at each byte and at each text's end, and where texts start."""
     data, starts = text_bytes(texts)
     sizes = np.diff(starts)
     padded = np.full(len(data) + DEPTH * (len(sizes) + 1), EDGE, dtype=np.uint8)
     shift = np.repeat(np.arange(1, len(sizes) + 1) * DEPTH, sizes)
     padded[np.arange(len(data)) + shift] = FOLD[data]
-    code = np.zeros(len(padded) - DEPTH, dtype=np.uint32)
+    code = np.zeros(len(padded) - DEPTH, dtype=np.int64)
     for j in range(DEPTH + 1):
-        code = code << np.uint32(8) | padded[j:len(padded) - DEPTH + j]
+        code = code << 8 | padded[j:len(padded) - DEPTH + j]
     # Position i of ``code`` predicts padded[i + DEPTH]; keep each text and one byte after it.
     keep = np.ones(len(code), dtype=bool)
     for j in range(1, DEPTH):
@@ -53,93 +55,99 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[keep], starts + np.arange(len(sizes) + 1)
 
 
-@dataclass(frozen=True)
-class ByteTrie:
-    """log10 chance of every byte class after every context row."""
-
-    classes: np.ndarray  # class of each byte value; the last class is of unseen ones
-    rows: np.ndarray  # context row of each three-byte context
-    chances: np.ndarray
-
-    def score(self, runs: np.ndarray) -> np.ndarray:
-        size = np.int64(self.chances.shape[1])
-        at = np.zeros(len(runs), dtype=np.int64)
-        for j in range(DEPTH, 0, -1):
-            at = at * size + self.classes[runs >> np.uint32(8 * j) & np.uint32(255)]
-        return self.chances.ravel()[self.rows[at] * size + self.classes[runs & np.uint32(255)]]
-
-
-def _blend(levels: list[np.ndarray], unseen_values: int) -> np.ndarray:
-    """Chances from counts of the longest context down to none, excluding bytes already seen."""
-    shape = np.broadcast_shapes(*[c.shape for c in levels])
-    chance, left, seen = np.zeros(shape), np.ones(shape[0]), np.zeros(shape, dtype=bool)
-    for counts in levels:
-        counts = np.where(seen, 0, counts)
-        kinds = np.count_nonzero(counts, axis=1)
-        total = np.maximum(counts.sum(axis=1), 1)
-        chance += np.maximum(counts - 0.5, 0) * (left / total)[:, None]
-        left = np.where(kinds > 0, left * kinds / (2 * total), left)
-        seen |= counts > 0
+def _merge(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of each one's counts."""
+    distinct, where = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(where, weights=n, minlength=len(distinct))
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for those that are not among the sorted keys."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def run_chances(runs: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 chance of each run's last byte after the bytes before it.
+
+    ``runs`` are distinct, with their training uses ``n`` (0 for runs to score
+    only), and hold all training runs that agree in the last ``SHARED`` context
+    bytes; ``short`` has all runs of ``SHARED`` bytes and their counts.
+    """
+    chance, left, waiting = np.zeros(len(runs)), np.ones(len(runs)), np.ones(len(runs), dtype=bool)
+    longer = None
+    for depth in range(DEPTH, -1, -1):
+        mask = (1 << 8 * (depth + 1)) - 1
+        keys, counts = (runs[n > 0], n[n > 0]) if depth >= SHARED else short
+        keys, counts = _merge(keys & mask, counts)
+        contexts, totals = _merge(keys >> 8, counts)
+        _, kinds = _merge(keys >> 8, np.ones(len(keys)))
+        own = runs & mask
+        total, kind = _look_up(contexts, totals, own >> 8), _look_up(contexts, kinds, own >> 8)
+        if longer is not None:
+            # Bytes known to the longer context are ruled out here.
+            contexts, gone = _merge(longer >> 8, _look_up(keys, counts, longer & mask))
+            _, gone_kinds = _merge(longer >> 8, np.ones(len(longer)))
+            before = (runs & (mask << 8 | 255)) >> 8
+            total = total - _look_up(contexts, gone, before)
+            kind = kind - _look_up(contexts, gone_kinds, before)
+        uses = _look_up(keys, counts, own)
+        found = waiting & (uses > 0)
+        chance[found] = left[found] * (uses[found] - 0.5) / total[found]
+        waiting &= ~found
+        escape = waiting & (kind > 0)
+        left[escape] *= kind[escape] / (2 * total[escape])
+        longer = keys
     # What is left belongs to byte values that training never saw, equally.
-    chance[:, -1] = left / max(unseen_values, 1)
-    return chance
-
-
-def build_trie(deep: tuple[np.ndarray, np.ndarray], shallow: tuple[np.ndarray, np.ndarray]) -> ByteTrie:
-    """From (four-byte runs, counts) of the kept contexts and (three-byte runs, counts) of all."""
-    used = np.unique(np.concatenate([shallow[0] >> 8 * j & 255 for j in range(DEPTH)] + [np.array([EDGE])]))
-    size = len(used) + 1
-    classes = np.full(256, size - 1, dtype=np.int64)
-    classes[used] = np.arange(len(used))
-    part = lambda code, j: classes[code >> 8 * j & 255]
-    two = np.zeros((size, size, size))
-    np.add.at(two, (part(shallow[0], 2), part(shallow[0], 1), part(shallow[0], 0)), shallow[1])
-    one = two.sum(axis=0)
-    none = one.sum(axis=0)[None]
-    pairs = _blend([two.reshape(-1, size), np.tile(one, (size, 1)), none], 256 - len(used))
-
-    contexts, where = np.unique(deep[0] >> 8, return_inverse=True)
-    three = np.zeros((len(contexts), size))
-    three[where, part(deep[0], 0)] = deep[1]
-    tail = part(contexts, 1) * size + part(contexts, 0)
-    chances = [pairs]
-    for at in range(0, len(contexts), 4096):
-        some = tail[at:at + 4096]
-        chances.append(_blend([three[at:at + 4096], two.reshape(-1, size)[some], one[some % size], none],
-                              256 - len(used)))
-    rows = np.tile(np.arange(size * size, dtype=np.int32), size)
-    rows[part(contexts, 2) * size * size + tail] = size * size + np.arange(len(contexts))
-    with np.errstate(divide="ignore"):
-        table = np.log10(np.concatenate(chances))
-    return ByteTrie(classes, rows, np.maximum(table, -300).astype(np.float32))
+    chance[waiting] = left[waiting] / max(256 - len(longer), 1)
+    return np.log10(chance)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per chunk: of four-byte runs (training texts only) and of every word's training uses."""
+def _part_chances(part: pa.Table, short: Broadcast) -> pa.Table:
+    chances = run_chances(part["key"].to_numpy(), part["n"].to_numpy(), short.value)
+    return pa.table({"kind": pa.repeat("run", len(part)), "key": part["key"], "value": chances})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each chunk with its rows, which follow each other but may span batches."""
+    held, last = [], None
     for batch in batches:
         chunks = batch["chunk"].to_numpy(zero_copy_only=False)
-        for chunk in np.unique(chunks):
-            own = batch.filter(pa.array(chunks == chunk))
-            words, uses, runs, times = [], [], [], []
-            for texts, train in _with_flags(own):
-                found = find_words(texts)
-                learned = np.repeat(train, np.diff(found.first))
-                kinds, where = np.unique(found.hashes, return_inverse=True)
-                words.append(kinds)
-                uses.append(np.bincount(where, weights=learned, minlength=len(kinds)))
-                if train.any():
-                    kinds, n = np.unique(_runs(texts.filter(pa.array(train)))[0], return_counts=True)
-                    runs.append(kinds)
-                    times.append(n)
-            for kind, keys, counts in (("word", words, uses), ("run", runs, times)):
-                if not keys:
-                    continue
-                distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-                n = np.bincount(where, weights=np.concatenate(counts)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), chunk, dtype=np.int64)), pa.array([kind] * len(n)),
-                     pa.array(distinct.astype(np.uint64).view(np.int64)), pa.array(n)],
-                    ["chunk", "kind", "key", "n"])
+        cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            if low == high:
+                continue
+            if held and chunks[low] != last:
+                yield last, pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = chunks[low]
+    if held:
+        yield last, pa.Table.from_batches(held)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts per chunk: how often training uses each of its words and byte runs."""
+    for chunk, own in _chunks(batches):
+        words, uses, runs, times = [], [], [], []
+        for texts, train in _with_flags(own):
+            found = find_words(texts)
+            learned = np.repeat(train, np.diff(found.first))
+            kinds, n = _merge(found.hashes, learned)
+            words.append(kinds)
+            uses.append(n)
+            for learn in (True, False):
+                kinds, n = np.unique(_runs(texts.filter(pa.array(train == learn)))[0], return_counts=True)
+                runs.append(kinds)
+                times.append(n * learn)
+        for kind, keys, counts in (("word", words, uses), ("run", runs, times)):
+            distinct, n = _merge(np.concatenate(keys), np.concatenate(counts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), chunk, dtype=np.int64)), pa.array([kind] * len(n), pa.string()),
+                 pa.array(distinct.view(np.int64)), pa.array(n.astype(np.int64))],
+                ["chunk", "kind", "key", "n"])
 
 
 def _with_flags(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -150,24 +158,28 @@ def _with_flags(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, np
         at += len(some)
 
 
-def _score(texts: pa.Table, counts: pa.Table, trie: Broadcast, total: int, kinds: int) -> pa.Table:
-    """Score a chunk's texts, given the corpus count of each of their words."""
-    order = np.argsort(counts["key"].to_numpy().view(np.uint64))
-    keys = counts["key"].to_numpy().view(np.uint64)[order]
-    uses = counts["n"].to_numpy()[order]
+def _score(texts: pa.Table, known: pa.Table, total: int, kinds: int, ends: int) -> pa.Table:
+    """Score a chunk's texts, given the corpus count of each of their words and the chance of each run."""
+    def sorted_values(kind: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        own = known.filter(pc.equal(known["kind"], kind))
+        keys = own["key"].to_numpy().view(dtype)
+        order = np.argsort(keys)
+        return keys[order], own["value"].to_numpy()[order]
+
+    keys, uses = sorted_values("word", np.uint64)
+    run_keys, chances = sorted_values("run", np.int64)
     columns: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
-    ends = int(counts["ends"][0].as_py()) if len(counts) else 0
     space = np.log10(float(total + kinds + 1))
     for some, _ in _with_flags(texts):
         words = find_words(some)
-        n = uses[np.searchsorted(keys, words.hashes)] if len(words.hashes) else np.zeros(0, dtype=np.int64)
+        n = uses[np.searchsorted(keys, words.hashes)] if len(words.hashes) else np.zeros(0)
         sums = lambda x, first: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
         tokens = np.diff(words.first) + 1
         columns["n_tokens"].append(tokens)
         columns["n_known"].append(sums(n > 0, words.first) + (ends > 0))
         columns["base_score"].append(sums(np.log10(n + 1.0), words.first) + np.log10(ends + 1.0) - tokens * space)
         runs, first = _runs(some)
-        columns["score"].append(sums(trie.value.score(runs).astype(np.float64), first))
+        columns["score"].append(sums(chances[np.searchsorted(run_keys, runs)], first))
     return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "train": texts["train"],
                      **{k: np.concatenate(v) for k, v in columns.items()}})
 
@@ -186,32 +198,33 @@ def score_documents(documents: DataFrame) -> DataFrame:
     ship_package(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
-    # Word counts are too many to broadcast: each chunk of texts gets those of its own words.
+    # Words and runs are too many to broadcast: each chunk of texts gets the values of its own.
     texts = documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id",
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
-    texts = saved(texts.repartition(int(chunks), "chunk"))
+    texts = saved(texts.repartition(int(chunks), "chunk").sortWithinPartitions("chunk"))
     counts = saved(texts.mapInArrow(_count, "chunk long, kind string, key long, n long"))
     ends = texts.where("train").count()
 
     runs = saved(counts.where("kind = 'run'").groupBy("key").agg(F.sum("n").alias("n")))
-    context = F.shiftright("key", 8)
-    kept = (runs.groupBy(context.alias("context")).agg(F.sum("n").alias("uses"))
-            .orderBy(F.desc("uses"), "context").limit(MAX_CONTEXTS).select("context"))
-    arrays = lambda t: (t["key"].to_numpy(), t["n"].to_numpy())
-    deep = runs.withColumn("context", context).join(F.broadcast(kept), "context").select("key", "n").toArrow()
-    shallow = runs.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    trie = spark.sparkContext.broadcast(build_trie(arrays(deep), arrays(shallow)))
+    short = runs.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key")).agg(
+        F.sum("n").alias("n")).toArrow()
+    short = spark.sparkContext.broadcast((short["key"].to_numpy(), short["n"].to_numpy()))
+    shared = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    parts = runs.count() // PART_RUNS + 1
+    chances = runs.groupBy(F.pmod(F.xxhash64(shared), F.lit(parts)).alias("part")).applyInArrow(
+        lambda part: _part_chances(part, short), "kind string, key long, value double")
 
     words = counts.where("kind = 'word'")
     corpus = saved(words.groupBy("key").agg(F.sum("n").alias("n")))
     seen = corpus.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
     total, kinds = (seen["n"] or 0) + ends, seen["kinds"] + (ends > 0)
-    known = (words.select("chunk", "key").distinct().join(corpus, "key")
-             .select("chunk", "key", "n", F.lit(ends).cast("long").alias("ends")))
+    values = corpus.select(F.lit("word").alias("kind"), "key", F.col("n").cast("double").alias("value")).union(chances)
+    # A chunk counted in two parts gets some values twice, which does no harm.
+    known = counts.select("chunk", "kind", "key").join(values, ["kind", "key"])
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _score(left, right, trie, total, kinds)
+        return _score(left, right, total, kinds, ends)
 
     return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         score,

@@ -209,13 +209,24 @@ def test_best_fit_is_the_tightest_bin_without_conflict():
 def test_byte_model_is_a_distribution_and_matches_counts(spark, documents, nothing):
     got = language_model.score_documents(documents.withColumn("train", F.col("doc_id") != 12)).collect()
     assert len(got) == documents.count() and all(r.score < 0 for r in got)
-    runs, _ = language_model._runs(pa.array(["abcab", "", "abd"]))
-    trie = language_model.build_trie((runs, [1] * len(runs)), (runs & 0xFFFFFF, [1] * len(runs)))
-    every = (int(runs[2]) & 0xFFFFFF00) + language_model.np.arange(256, dtype="uint32")
-    assert abs((10.0 ** trie.score(every)).sum() - 1) < 1e-5
+    np = language_model.np
+    runs, n = np.unique(language_model._runs(pa.array(["abcabcab", "", "abcabd"]))[0], return_counts=True)
+    short = np.unique(np.repeat(runs & 0xFFFF, n), return_counts=True)
+    for context in (*(runs >> 8), 0x7A7A7A6162, 0x7A7A7A7A62, 0x7A7A7A7A7A):
+        every = np.setdiff1d((int(context) << 8) + np.arange(256), runs)
+        chances = language_model.run_chances(np.concatenate([runs, every]), np.concatenate([n, 0 * every]), short)
+        asked = np.concatenate([runs, every]) >> 8 == context
+        assert asked.sum() == 256 and abs((10.0 ** chances[asked]).sum() - 1) < 1e-5
     assert language_model.score_documents(nothing.withColumn("train", F.lit(True))).count() == 0
 
 
+def test_byte_model_learns_from_five_bytes_back(spark):
+    rows = [(i, "1bcdex" if i % 2 else "2bcdey", True) for i in range(40)] + [(40, "1bcdex", False), (41, "1bcdey", False)]
+    got = {r.doc_id: r.score for r in language_model.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert got[40] > got[41] + 1
+
+
 @pytest.mark.parametrize("model", [quality_classifier, toxicity])
 def test_classifiers_learn_and_score_odd_texts(model):
     texts = [prose(40, i) + (" vile vile " if i % 2 else " ") + prose(40, i + 500) for i in range(400)]
