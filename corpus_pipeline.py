@@ -39,10 +39,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-copies."""
-    groups = near_dedup.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near-copies, also where ids repeat or are missing."""
+    rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows, doc_id="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

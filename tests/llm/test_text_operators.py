@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airscore.llm import (
     blocks,
     chat,
@@ -89,6 +90,14 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    other, third = prose(60, 7), prose(60, 8)
+    rows = [(5, ARTICLE), (2, ARTICLE), (2, ARTICLE), (None, ARTICLE), (None, other), (None, other), (2, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(2, ARTICLE), (None, other), (2, third)], key=str)
+
+
 def test_large_groups_near_the_threshold_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_SETS", 40)
     rng = random.Random(3)
