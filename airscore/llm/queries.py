@@ -6,22 +6,30 @@ production settings to every row, and returns a compact digest of the result.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airscore.llm import (
     chat,
+    conversation_repair,
     decontamination,
     language_model,
     line_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
+    token_counts,
     toxicity,
 )
 from airscore.llm.labels import held_out, training_sample
+from airscore.llm.storage import saved
 from airscore.sources.tables import read_table
 
 
@@ -110,3 +118,57 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document that has text left once lines repeated across the corpus are gone."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def run_digest(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    columns = longest.cast("struct<length:bigint,start:bigint,period:bigint>")
+    return found.withColumn("longest", columns).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(F.col("longest.length") * 1000 / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's lines, which follow one another; only one line is held at a time."""
+    current, digest = (), hashlib.sha256()
+
+    def result() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([current[0]], pa.int64()), pa.array([digest.hexdigest()])], ["conv_id", "repaired_sha256"])
+
+    for batch in batches:
+        for conversation, line in zip(batch["conv_id"].to_pylist(), batch["line"].to_pylist(), strict=True):
+            if current == (conversation,):
+                digest.update(b"\n")
+            else:
+                if current:
+                    yield result()
+                current, digest = (conversation,), hashlib.sha256()
+            digest.update(line.encode())
+    if current:
+        yield result()
+
+
+def repair_digest(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, its cheapest repair, and a digest of the repaired turns."""
+    checked = saved(conversation_repair.checked_turns(turns))
+    plans = saved(conversation_repair.plan_repairs(checked))
+    lines = conversation_repair.repaired_turns(checked, plans).select(
+        F.col("conv_id").cast("long"), "turn", F.concat_ws(":", "role", "text").alias("line"))
+    digests = (lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn").select("conv_id", "line")
+               .mapInArrow(_hash_lines, "conv_id long, repaired_sha256 string"))
+    return plans.drop("kept").alias("p").join(
+        digests.alias("d"), F.col("p.conv_id").eqNullSafe(F.col("d.conv_id")), "left").select(
+        "p.*", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
