@@ -19,8 +19,9 @@ from airscore.functions.dates import day_start_utc, parse_obs_date
 from airscore.schema import HEADER_NAMES, MEASURES, MISSING_TOKENS
 
 BOM = "﻿"
-# Commas outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it; double quotes group commas, up to the line's end if left open. It
+# never goes back on what it has read, so a line of any length takes linear time and no stack.
+CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 # Plain decimal numbers such as 35, 35.0, -999, .5 or 1e3.
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 PADDING = r"(?U)^\s+|\s+$"
@@ -61,10 +62,11 @@ def feed_headers(feed_lines: DataFrame) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     """CSV fields of a data line, enclosing quotes removed and doubled quotes undone."""
-    parts = F.split(line, CSV_SPLIT, -1)
-    return F.transform(parts, lambda f: F.when(
-        f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'))
-        .otherwise(F.regexp_replace(f, '"', "")))
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+    quoted = lambda f: (F.length(f) > 1) & f.startswith('"') & f.endswith('"')
+    return F.transform(parts, lambda f: F.when(~f.contains('"'), f).when(
+        quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(F.replace(f, F.lit('"'), F.lit(""))))
 
 
 def _cell(fields: Column, names: Column, column: str) -> Column:
@@ -86,8 +88,10 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
                  .withColumn("text", F.regexp_replace(F.col("line"), "\r$", ""))
                  .where(F.col("text") != ""))
     joined = data.join(headers, "file_name", "left")
+    # A day starts with a digit, a repeated header does not, so few lines are read as headers.
+    may_be_header = ~F.coalesce(_cell(F.col("fields"), F.col("names"), "obs_date").rlike(r"^\d"), F.lit(False))
     parsed = (joined.withColumn("fields", _fields(F.col("text")))
-                    .where(~F.coalesce(_names(F.col("text")) == F.col("names"), F.lit(False))))
+                    .where(~F.coalesce(F.when(may_be_header, _names(F.col("text")) == F.col("names")), F.lit(False))))
     missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])
 
     def value(column: str) -> Column:

@@ -9,6 +9,8 @@ partial state is a value-to-count map per group and partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +32,18 @@ def city_filter(cleaned: DataFrame, cities: list[str] | tuple[str, ...] = ("澄
     return cleaned.where(F.col("city").isin(*cities))
 
 
-def city_stats(cleaned: DataFrame, places: int = 2) -> DataFrame:
+def city_stats(cleaned: DataFrame, places: int = 2, extra: Sequence[Column] = ()) -> DataFrame:
     """Per city: AQI mean, median, min and max; PM2.5 mean and median; score mean and median.
 
     Medians interpolate linearly; null scores are skipped. Values are rounded
-    to ``places`` decimals, halves to even; rows are sorted by city.
+    to ``places`` decimals, halves to even; rows are sorted by city. ``extra``
+    aggregates come first, as they are.
     """
     def r(c: Column) -> Column:
         return round_half_even(c, places)
 
     return (cleaned.groupBy("city").agg(
+        *extra,
         r(F.avg("aqi")).alias("aqi_mean"),
         r(_median("aqi")).alias("aqi_median"),
         r(F.min("aqi")).alias("aqi_min"),

@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from airscore.operators import feed
 from airscore.schema import MEASURES
 from airscore.session import path_exists, work_path
-from airscore.sources.store import RunLog, VersionedTable
+from airscore.sources.store import RunLog, replace_partitions
 from airscore.sources.tables import read_feed_lines, read_readings
 
 # Revision of the parsing rules; a change starts a fresh feed store.
-PARSER_REVISION = 4
+PARSER_REVISION = 5
 
 FEED_ROW_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -107,21 +107,22 @@ def ingested_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_rows(store)
 
 
-def current_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
+def current_table(spark: SparkSession, tables_dir: str) -> str:
+    """Where the current readings of a table folder are kept, partitioned by observation month."""
     key = hashlib.md5(f"{tables_dir}|current|{PARSER_REVISION}".encode()).hexdigest()[:12]
-    return VersionedTable(spark, work_path(spark, "current", key), feed.PERIOD)
+    return work_path(spark, "current", key)
 
 
-def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) -> None:
+def upsert_current(table: str, store: RunLog, readings: DataFrame) -> None:
     """Bring the current-readings table up to date with new landed files and feed runs.
 
     Only the months that new rows touch are rewritten. The table is built
     afresh when it does not exist, or when a landed file that it holds was
-    replaced or removed. What was merged is recorded after the new version is
-    committed; a stop in between merges it again, which picks the same winners.
+    replaced or removed. What was merged is recorded once the table is
+    written; a stop in between merges it again, which picks the same winners.
     """
-    spark = table.spark
-    runs_log, files_log = f"{table.root}/_merged_runs", f"{table.root}/_merged_files"
+    spark = store.spark
+    runs_log, files_log = f"{table}-merged-runs", f"{table}-merged-files"
     committed = store.committed("file_name string").select("run_id").distinct()
     files = readings.select(F.col("_metadata.file_path").alias("file"),
                             F.col("_metadata.file_modification_time").alias("modified")).distinct().persist()
@@ -131,12 +132,13 @@ def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) ->
 
     try:
         known = merged(files_log, "file string, modified timestamp")
-        rebuild = not table.exists() or not known.join(files, ["file", "modified"], "left_anti").isEmpty()
+        rebuild = not path_exists(spark, files_log) or not known.join(files, ["file", "modified"], "left_anti").isEmpty()
         if rebuild:
             runs = [r["run_id"] for r in committed.collect()]
             both = feed.landed_versions(readings).unionByName(
                 feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
-            table.write_version(feed.newest_versions(both), table.values())
+            (feed.newest_versions(both).hint("rebalance", feed.PERIOD).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(feed.PERIOD).parquet(table))
             files.write.mode("overwrite").parquet(files_log)
         else:
             runs = [r["run_id"] for r in committed.join(merged(runs_log, "run_id string"), "run_id", "left_anti").collect()]
@@ -148,8 +150,9 @@ def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) ->
                 feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
             periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
             if periods:
-                current = table.read().where(F.col(feed.PERIOD).isin(*periods))
-                table.write_version(feed.newest_versions(current.unionByName(keyed.select(*current.columns))), periods)
+                current = spark.read.parquet(table).where(F.col(feed.PERIOD).isin(*periods))
+                replace_partitions(feed.newest_versions(current.unionByName(keyed.select(*current.columns))),
+                                   table, feed.PERIOD)
             if fresh:
                 files.where(F.col("file").isin(*fresh)).write.mode("append").parquet(files_log)
         if runs:
@@ -158,10 +161,15 @@ def upsert_current(table: VersionedTable, store: RunLog, readings: DataFrame) ->
         files.unpersist()
 
 
-def merged_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the feed, upsert it into the current readings table, and return the table."""
+def refresh_current(spark: SparkSession, tables_dir: str) -> str:
+    """Take in new feed files and landed readings; returns the path of the current-readings table."""
     store = feed_store(spark, f"{tables_dir.rstrip('/')}/feed_lines")
     ingest_new_files(store, read_feed_lines(spark, tables_dir))
     table = current_table(spark, tables_dir)
     upsert_current(table, store, read_readings(spark, tables_dir))
-    return table.read().select(*feed.MERGED_COLUMNS)
+    return table
+
+
+def merged_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the feed, upsert it into the current readings table, and return the table."""
+    return spark.read.parquet(refresh_current(spark, tables_dir)).select(*feed.MERGED_COLUMNS)

@@ -13,7 +13,7 @@ from airscore.streaming import readings as S
 from airscore.streaming.feed import feed_ingest_stream
 
 # Revision of the streaming plans; checkpoints of another revision are not resumed.
-STREAM_REVISION = 4
+STREAM_REVISION = 5
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> S.StreamPaths:

@@ -1,15 +1,11 @@
-"""Small commit protocols for tables that grow or change between runs.
-
-Spark writes Parquet folders atomically per job, but has no transactions
-across folders. Two patterns cover what the jobs need without a table
-format:
+"""Tables that grow or change between runs, as plain Parquet folders.
 
 - ``RunLog``: rows are written under ``run_id=<id>`` folders and a run counts
   only once its id is appended to a commit log, so a crash between writes
   leaves nothing visible and a rerun cannot add a row twice.
-- ``VersionedTable``: each update writes only the partitions it changes into
-  a new version folder and then a manifest mapping every partition to the
-  folder holding it; readers follow the latest manifest.
+- ``replace_partitions`` and ``upsert``: a partitioned table of which Spark
+  replaces the partitions that changed. A stop while it does so may leave
+  some of them as they were; both are safe to run again, which mends that.
 """
 
 from __future__ import annotations
@@ -63,94 +59,34 @@ class RunLog:
         return rows.where(F.col("run_id").isin(*wanted) if wanted else F.lit(False)).drop("run_id")
 
 
-class VersionedTable:
-    """A partitioned table updated by rewriting only the partitions that change."""
-
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_col = partition_col
-        self.manifests = f"{self.root}/_manifests"
-
-    def _manifest(self) -> list | None:
-        if not path_exists(self.spark, self.manifests):
-            return None
-        m = self.spark.read.parquet(self.manifests)
-        latest = m.agg(F.max("version").alias("v")).first()["v"]
-        if latest is None:
-            return None
-        return m.where(F.col("version") == latest).collect()
-
-    def exists(self) -> bool:
-        return self._manifest() is not None
-
-    def values(self) -> list[int]:
-        """The partitions that the table holds."""
-        return [r["value"] for r in self._manifest() or []]
-
-    def read(self) -> DataFrame:
-        rows = self._manifest()
-        if not rows:
-            raise FileNotFoundError(f"no committed version of {self.root}")
-        by_base: dict[str, list[str]] = {}
-        for r in rows:
-            by_base.setdefault(r["base"], []).append(r["path"])
-        out = None
-        for base, paths in sorted(by_base.items()):
-            part = self.spark.read.option("basePath", base).parquet(*paths)
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def _written_values(self, base: str) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(base)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = f"{self.partition_col}="
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
-
-    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
-        """Replace the rows of ``updates`` by key; other rows stay as they are.
-
-        Only the partitions that ``updates`` touch are read and rewritten.
-        Applying the same updates twice gives the same table.
-        """
-        values = [r[0] for r in updates.select(self.partition_col).distinct().collect()]
-        if not values:
-            return
-        if self.exists():
-            current = self.read().where(F.col(self.partition_col).isin(*values))
-            # Null keys match each other, so a null group is replaced like any other.
-            same = F.lit(True)
-            for key in [self.partition_col, *keys]:
-                same = same & F.col(f"c.{key}").eqNullSafe(F.col(f"u.{key}"))
-            kept = current.alias("c").join(updates.alias("u"), same, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        else:
-            merged = updates
-        self.write_version(merged, values)
-
-    def write_version(self, changed: DataFrame, changed_values: list[int] | None = None) -> None:
-        """Write the changed partitions as a new version and commit its manifest.
-
-        ``changed_values`` lists the partitions the update covers (a covered
-        partition left empty is dropped); None takes the partitions written.
-        """
-        previous = self._manifest() or []
-        version = 1 + max([r["version"] for r in previous], default=0)
-        base = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        # Rows of a partition come together first, so files do not multiply with the tasks.
-        changed.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(self.partition_col).parquet(base)
-        written = self._written_values(base)
-        entries = {r["value"]: (r["base"], r["path"]) for r in previous}
-        for value in (changed_values if changed_values is not None else written):
-            entries.pop(value, None)
-        for value in written:
-            entries[value] = (base, f"{base}/{self.partition_col}={value}")
-        rows = [(version, int(v), b, p) for v, (b, p) in sorted(entries.items())]
-        self.spark.createDataFrame(rows, "version int, value int, base string, path string") \
-            .coalesce(1).write.mode("append").parquet(self.manifests)
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Put ``rows`` in place of the partitions of the table at ``path`` that they belong to.
+
+    The new files are complete before the old ones go, so ``rows`` may be
+    computed from the table itself. Rows of a partition come together first,
+    so files do not multiply with the tasks.
+    """
+    (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(path))
+
+
+def upsert(updates: DataFrame, path: str, partition: str, keys: list[str]) -> None:
+    """Replace the rows of ``updates`` by key in the table at ``path``; other rows stay.
+
+    Only the partitions that ``updates`` touch are read and rewritten; their
+    values, a few for each update, pass through the driver. A row must never
+    change its partition. Applying the same updates twice gives the same table.
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, path):
+        current = spark.read.parquet(path).where(F.col(partition).isin(*touched))
+        # Null keys match each other, so a null group is replaced like any other.
+        same = F.lit(True)
+        for key in [partition, *keys]:
+            same = same & F.col(f"c.{key}").eqNullSafe(F.col(f"u.{key}"))
+        kept = current.alias("c").join(updates.alias("u"), same, "left_anti")
+        updates = kept.unionByName(updates.select(*current.columns))
+    replace_partitions(updates, path, partition)

@@ -5,7 +5,7 @@ in any order. Arrivals are first staged with repeated deliveries dropped;
 copies share their ``loaded_at``, so only rows of the same load times are
 searched for them, and no reading is ever too late. Aggregates live in Spark's
 state store under the checkpoint; every micro-batch's changed rows are
-upserted into a versioned table by key, which makes a replayed batch
+upserted into a partitioned table by key, which makes a replayed batch
 harmless. Results do not depend on how the arrivals are batched.
 """
 
@@ -20,7 +20,7 @@ from airscore.functions.dates import day_start_utc, parse_obs_date
 from airscore.functions.numeric import nan_to_null
 from airscore.schema import READINGS_SCHEMA
 from airscore.session import path_exists
-from airscore.sources.store import VersionedTable
+from airscore.sources.store import upsert
 
 LATE_AFTER_DAYS = 8
 KEY_BUCKETS = 16
@@ -78,12 +78,12 @@ def _bucket(*cols: str):
     return F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _upsert_into(table: VersionedTable, keys: list[str]):
+def _upsert_into(table: str, partition: str, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the changed rows several times; reading the batch itself would run the stream's plan again.
-        changed = f"{table.root}-changed"
+        changed = f"{table}-changed"
         batch.write.mode("overwrite").parquet(changed)
-        table.upsert(table.spark.read.schema(batch.schema).parquet(changed), keys)
+        upsert(batch.sparkSession.read.schema(batch.schema).parquet(changed), table, partition, keys)
     return handle
 
 
@@ -106,11 +106,10 @@ def city_kpi_stream(spark: SparkSession, source: str, paths: StreamPaths,
         F.avg(nan_to_null("aqi")).alias("aqi_mean"),
         F.avg(nan_to_null("pm25")).alias("pm25_mean"),
         F.max("loaded_at").alias("last_loaded_at"))
-    table = VersionedTable(spark, paths.table, "bucket")
     out = agg.withColumn("bucket", _bucket("city"))
     _run(out.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-            .foreachBatch(_upsert_into(table, ["city"])))
-    return _read_or_empty(table, "city string, readings bigint, aqi_mean double, "
+            .foreachBatch(_upsert_into(paths.table, "bucket", ["city"])))
+    return _read_or_empty(spark, paths.table, "city string, readings bigint, aqi_mean double, "
                           "pm25_mean double, last_loaded_at timestamp")
 
 
@@ -133,14 +132,13 @@ def late_grade_count_stream(spark: SparkSession, source: str, paths: StreamPaths
     on_time = typed(readings_stream(spark, staged)).where(~F.col("is_late"))
     counts = (on_time.groupBy("city", F.col("day").alias("obs_date"), "grade")
                      .agg(F.count(F.lit(1)).alias("readings"))
-                     .withColumn("year", F.year("obs_date").cast("int")))
-    table = VersionedTable(spark, paths.table, "year")
+                     .withColumn("month", F.year("obs_date") * 100 + F.month("obs_date")))
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-               .foreachBatch(_upsert_into(table, ["city", "obs_date", "grade"])))
+               .foreachBatch(_upsert_into(paths.table, "month", ["city", "obs_date", "grade"])))
     late = typed(readings_stream(spark, staged)).where(F.col("is_late"))
     _run(late.drop("day", "is_late").writeStream.format("parquet")
              .option("checkpointLocation", paths.checkpoint + "-late").option("path", late_path))
-    return _read_or_empty(table, "city string, obs_date date, grade string, readings bigint")
+    return _read_or_empty(spark, paths.table, "city string, obs_date date, grade string, readings bigint")
 
 
 def latest_station_stream(spark: SparkSession, source: str, paths: StreamPaths,
@@ -154,15 +152,13 @@ def latest_station_stream(spark: SparkSession, source: str, paths: StreamPaths,
                   .select("station", "b.city", "b.obs_date", "b.reading_id", "b.aqi",
                           "b.loaded_at")
                   .withColumn("bucket", _bucket("station")))
-    table = VersionedTable(spark, paths.table, "bucket")
     _run(latest.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-               .foreachBatch(_upsert_into(table, ["station"])))
-    return _read_or_empty(table, "station string, city string, obs_date date, reading_id bigint, "
+               .foreachBatch(_upsert_into(paths.table, "bucket", ["station"])))
+    return _read_or_empty(spark, paths.table, "station string, city string, obs_date date, reading_id bigint, "
                           "aqi double, loaded_at timestamp")
 
 
-def _read_or_empty(table: VersionedTable, schema: str) -> DataFrame:
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    if not table.exists():
-        return table.spark.createDataFrame([], schema)
-    return table.read().select(*names)
+def _read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table's columns as in ``schema``; no rows if no micro-batch has written it yet."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.parquet(table).select(*empty.columns) if path_exists(spark, table) else empty

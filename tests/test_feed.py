@@ -127,10 +127,10 @@ def test_merge_prefers_newer_and_is_idempotent(spark, scratch):
     assert merged[("9003A", "2020-01-05")].origin == "landed"
     table = current_table(spark, scratch)
     upsert_current(table, store, landed)
-    once = sorted(table.read().select(*feed.MERGED_COLUMNS).collect())
+    once = sorted(spark.read.parquet(table).select(*feed.MERGED_COLUMNS).collect())
     ingest_new_files(store, lines_df(spark, FILES))
     upsert_current(table, store, landed)
-    assert sorted(table.read().select(*feed.MERGED_COLUMNS).collect()) == once
+    assert sorted(spark.read.parquet(table).select(*feed.MERGED_COLUMNS).collect()) == once
     assert {(r.station, str(r.obs_date)): r.origin for r in once} == {
         k: v.origin for k, v in merged.items()}
 
@@ -138,9 +138,19 @@ def test_merge_prefers_newer_and_is_idempotent(spark, scratch):
         readings_df(spark, more).write.mode(mode).parquet(scratch + "/landed")
         now = spark.read.parquet(scratch + "/landed")
         upsert_current(table, store, now)
-        assert sorted(table.read().select(*feed.MERGED_COLUMNS).collect()) == sorted(
+        assert sorted(spark.read.parquet(table).select(*feed.MERGED_COLUMNS).collect()) == sorted(
             feed.merge_feed(now, feed_rows(store)).collect())
 
     check("append", reading(4, station="9001A", obs_date="2020-01-04", aqi=20.0, loaded_at=datetime(2020, 2, 1)),
           reading(5, station="9009A", obs_date="2020-03-04"))
     check("overwrite", reading(6, station="9009A", obs_date="2020-04-04"))
+
+
+def test_lines_with_a_great_many_fields_or_an_open_quote_are_set_aside(spark):
+    # Made up to be broken: quoted fields without end, and a quote that is never closed.
+    lines = ["城市,监测点,日期,AQI指数", '"北,市",9001A,2020-01-05,"7"',
+             "市,9001A,2020-01-05,7" + ',"x, y"' * 100_000, '市,"9001A,2020-01-05,7']
+    parsed = feed.parse_feed(lines_df(spark, {"inbox/20200106/a.csv": lines}))
+    found = {r.line_no: r for r in parsed.drop("line").collect()}
+    assert (found[2].reason, found[2].city, found[2].aqi) == (None, "北,市", 7.0)
+    assert found[3].reason == found[4].reason == "field_count"

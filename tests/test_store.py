@@ -1,25 +1,31 @@
-"""Commit protocols: run logs and versioned tables."""
+"""Run logs and upserts into partitioned tables."""
 
 from __future__ import annotations
 
 import os
 
-from airscore.sources.store import RunLog, VersionedTable
-
-
-def test_versioned_table_upsert_rewrites_only_touched_partitions(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "t"), "part")
-    first = spark.createDataFrame([(1, "a", 10), (1, "b", 11), (2, "c", 20)], "part int, k string, v int")
-    table.upsert(first, ["k"])
-    table.upsert(spark.createDataFrame([(2, "c", 21), (2, "d", 22)], "part int, k string, v int"), ["k"])
-    got = sorted(tuple(r) for r in table.read().select("part", "k", "v").collect())
-    assert got == [(1, "a", 10), (1, "b", 11), (2, "c", 21), (2, "d", 22)]
-    table.upsert(spark.createDataFrame([(2, "c", 21), (2, "d", 22)], "part int, k string, v int"), ["k"])
-    assert sorted(tuple(r) for r in table.read().select("part", "k", "v").collect()) == got
-    manifest = spark.read.parquet(os.path.join(scratch, "t", "_manifests"))
-    latest = manifest.agg({"version": "max"}).first()[0]
-    bases = {r.value: r.base for r in manifest.where(f"version = {latest}").collect()}
-    assert bases[1] != bases[2]
+from airscore.sources.store import RunLog, upsert
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    path, schema = os.path.join(scratch, "t"), "part int, k string, v int"
+
+    def rows():
+        return sorted((r.part, r.k or "", r.v) for r in spark.read.parquet(path).collect())
+
+    def files(part):
+        return sorted(os.listdir(os.path.join(path, f"part={part}")))
+
+    upsert(spark.createDataFrame([(1, "a", 10), (1, None, 11), (2, "c", 20)], schema), path, "part", ["k"])
+    before = files(1)
+    for _ in range(2):
+        upsert(spark.createDataFrame([(2, "c", 21), (2, "d", 22)], schema), path, "part", ["k"])
+        assert rows() == [(1, "", 11), (1, "a", 10), (2, "c", 21), (2, "d", 22)]
+    assert files(1) == before
+    upsert(spark.createDataFrame([(1, None, 12)], schema), path, "part", ["k"])
+    assert rows() == [(1, "", 12), (1, "a", 10), (2, "c", 21), (2, "d", 22)]
+    upsert(spark.createDataFrame([], schema), path, "part", ["k"])
+    assert len(rows()) == 4
 
 
 def test_run_log_reads_only_committed_runs(spark, scratch):
