@@ -221,3 +221,14 @@ def approx_city_medians(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("aqi", 0.5, accuracy).alias("aqi_median"),
         F.percentile_approx("pm25", 0.5, accuracy).alias("pm25_median"))
+
+
+def air_quality_subtotals(cleaned: DataFrame) -> DataFrame:
+    """Figures by city, season and year with every subtotal and the grand total; null stands for all.
+
+    All groupings come from one pass, and each computes its means, medians and
+    station numbers from the readings themselves, never from finer rows.
+    """
+    return cleaned.cube("city", "season", "year").agg(
+        F.count("*").alias("readings"), F.count_distinct("station").alias("stations"),
+        F.avg("aqi").alias("aqi_mean"), _median("aqi").alias("aqi_median"), F.avg("score").alias("score_mean"))

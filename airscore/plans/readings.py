@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from airscore.functions.dates import parse_obs_date, season_of_month
 from airscore.functions.grades import grade_score
-from airscore.operators import assessment, cleaning, comparisons, quality, reports
+from airscore.operators import assessment, cleaning, comparisons, history, quality, reports, series
 from airscore.schema import CLEANED_COLUMNS
 from airscore.session import path_exists, work_path
-from airscore.sources.tables import read_readings
+from airscore.sources.tables import read_readings, read_saved_models
 
 
 # Revision of the cleaning rules; a change starts fresh cleaned tables.
@@ -317,3 +317,33 @@ def yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leading_pollutants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's main pollutant per season."""
     return comparisons.main_pollutants(read_readings(spark, tables_dir))
+
+
+def air_quality_drill_down(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air quality by city, season and year with all subtotals."""
+    return reports.air_quality_subtotals(cleaned_readings(spark, tables_dir))
+
+
+def city_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's spells of days with AQI above 150, over all its stations."""
+    return series.city_pollution_episodes(read_readings(spark, tables_dir))
+
+
+def past_year_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On every day, how many of the past 365 days had polluted air in a city."""
+    return series.rolling_exceedance(read_readings(spark, tables_dir))
+
+
+def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's complete daily series, gaps of up to three days interpolated."""
+    return series.gap_filled_readings(read_readings(spark, tables_dir))
+
+
+def versions_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each station's day with the time during which it was the newest."""
+    return history.reading_history(read_readings(spark, tables_dir))
+
+
+def saved_model_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known when each saved model was made, and what changed since."""
+    return history.model_staleness(read_readings(spark, tables_dir), read_saved_models(spark, tables_dir))

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from airscore.ml import bundles_sql
-from airscore.operators import assessment_sql, cleaning_sql, feed_sql, quality_sql, reports_sql
+from airscore.operators import assessment_sql, cleaning_sql, feed_sql, quality_sql, reports_sql, series_sql
 from airscore.plans import feeds, models, readings, streams
 from airscore.streaming import readings_sql
 
@@ -60,6 +60,10 @@ CASES = {
     "pollution_episodes": (readings.station_pollution_episodes,
                            quality_sql.POLLUTION_EPISODES_SQL),
     "exceedance_days": (readings.city_exceedance_days, quality_sql.EXCEEDANCE_DAYS_SQL),
+    "city_episodes": (readings.city_episodes, series_sql.CITY_POLLUTION_EPISODES_SQL),
+    "rolling_exceedance": (readings.past_year_exceedance, series_sql.ROLLING_EXCEEDANCE_SQL),
+    "subtotals": (readings.air_quality_drill_down, series_sql.AIR_QUALITY_SUBTOTALS_SQL),
+    "staleness": (readings.saved_model_staleness, series_sql.SAVED_MODEL_STALENESS_SQL),
 }
 
 
