@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airscore.functions.dates import day_start_utc, parse_obs_date
+from airscore.functions.numeric import nan_to_null
 from airscore.schema import HEADER_NAMES, MEASURES, MISSING_TOKENS
 
 BOM = "﻿"
@@ -202,3 +203,28 @@ def merge_feed(readings: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """
     both = landed_versions(readings).unionByName(feed_versions(feed_rows))
     return newest_versions(both).select(*MERGED_COLUMNS)
+
+
+def delivery_report(feed_lines: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per delivered file: its good and bad lines, and what the good ones would do to the landed readings.
+
+    A good line brings a new day, revises the newest landed version of its day,
+    or is outdated because that one is newer than the file. ``aqi_change`` is the
+    mean change of the revisions. Only landed readings of the delivered days are
+    compared, so the cost beyond one scan follows the delivery.
+    """
+    parsed = parse_feed(feed_lines).select("file_name", "station", "obs_date", "aqi", "reason")
+    good = parsed.where("reason is null")
+    days = good.select("station", "obs_date").distinct()
+    landed = newest_versions(landed_versions(readings).join(days, ["station", "obs_date"], "left_semi")).select(
+        "station", "obs_date", "version_time", F.col("aqi").alias("landed_aqi"))
+    newer = F.coalesce(delivery_time(F.col("file_name")) >= F.col("version_time"), F.lit(False))
+    known = F.col("version_time").isNotNull()
+    change = nan_to_null("aqi") - nan_to_null("landed_aqi")
+    lines = good.join(landed, ["station", "obs_date"], "left").groupBy("file_name").agg(
+        F.count("*").alias("good"), F.count_if(~known).alias("new_days"), F.count_if(known & newer).alias("revised"),
+        F.count_if(known & ~newer).alias("outdated"), F.avg(F.when(known & newer, change)).alias("aqi_change"))
+    bad = parsed.where("reason is not null").groupBy("file_name").agg(F.count("*").alias("bad"))
+    counts = ["good", "bad", "new_days", "revised", "outdated"]
+    return feed_lines.select("file_name").distinct().join(lines, "file_name", "left").join(
+        bad, "file_name", "left").select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "aqi_change")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from airscore.operators import feed
 from airscore.schema import MEASURES
 from airscore.session import path_exists, work_path
-from airscore.sources.store import RunLog, replace_partitions
+from airscore.sources.store import RunLog, new_files, replace_partitions
 from airscore.sources.tables import read_feed_lines, read_readings
 
 # Revision of the parsing rules; a change starts a fresh feed store.
@@ -100,6 +100,11 @@ def normalised_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_headers(read_feed_lines(spark, tables_dir))
 
 
+def delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivered file would add to or change in the landed readings."""
+    return feed.delivery_report(read_feed_lines(spark, tables_dir), read_readings(spark, tables_dir))
+
+
 def ingested_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest newly delivered files of a table folder and return every loaded row."""
     store = feed_store(spark, f"{tables_dir.rstrip('/')}/feed_lines")
@@ -124,41 +129,32 @@ def upsert_current(table: str, store: RunLog, readings: DataFrame) -> None:
     spark = store.spark
     runs_log, files_log = f"{table}-merged-runs", f"{table}-merged-files"
     committed = store.committed("file_name string").select("run_id").distinct()
-    files = readings.select(F.col("_metadata.file_path").alias("file"),
-                            F.col("_metadata.file_modification_time").alias("modified")).distinct().persist()
-
-    def merged(path: str, schema: str) -> DataFrame:
-        return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-    try:
-        known = merged(files_log, "file string, modified timestamp")
-        rebuild = not path_exists(spark, files_log) or not known.join(files, ["file", "modified"], "left_anti").isEmpty()
-        if rebuild:
-            runs = [r["run_id"] for r in committed.collect()]
-            both = feed.landed_versions(readings).unionByName(
-                feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
-            (feed.newest_versions(both).hint("rebalance", feed.PERIOD).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy(feed.PERIOD).parquet(table))
-            files.write.mode("overwrite").parquet(files_log)
-        else:
-            runs = [r["run_id"] for r in committed.join(merged(runs_log, "run_id string"), "run_id", "left_anti").collect()]
-            fresh = [r["file"] for r in files.join(known, ["file", "modified"], "left_anti").collect()]
-            if not runs and not fresh:
-                return
-            landed = readings.where(F.col("_metadata.file_path").isin(*fresh) if fresh else F.lit(False))
-            keyed = feed.landed_versions(landed).unionByName(
-                feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
-            periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
-            if periods:
-                current = spark.read.parquet(table).where(F.col(feed.PERIOD).isin(*periods))
-                replace_partitions(feed.newest_versions(current.unionByName(keyed.select(*current.columns))),
-                                   table, feed.PERIOD)
-            if fresh:
-                files.where(F.col("file").isin(*fresh)).write.mode("append").parquet(files_log)
-        if runs:
-            spark.createDataFrame([(r,) for r in runs], "run_id string").write.mode("append").parquet(runs_log)
-    finally:
-        files.unpersist()
+    files, fresh = new_files(readings, files_log)
+    if fresh is None:
+        runs = [r["run_id"] for r in committed.collect()]
+        both = feed.landed_versions(readings).unionByName(
+            feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
+        (feed.newest_versions(both).hint("rebalance", feed.PERIOD).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(feed.PERIOD).parquet(table))
+        files.write.mode("overwrite").parquet(files_log)
+    else:
+        merged = (spark.read.parquet(runs_log) if path_exists(spark, runs_log)
+                  else spark.createDataFrame([], "run_id string"))
+        runs = [r["run_id"] for r in committed.join(merged, "run_id", "left_anti").collect()]
+        if not runs and not fresh:
+            return
+        landed = readings.where(F.col("_metadata.file_path").isin(*fresh) if fresh else F.lit(False))
+        keyed = feed.landed_versions(landed).unionByName(
+            feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
+        periods = [r[0] for r in keyed.select(feed.PERIOD).distinct().collect()]
+        if periods:
+            current = spark.read.parquet(table).where(F.col(feed.PERIOD).isin(*periods))
+            replace_partitions(feed.newest_versions(current.unionByName(keyed.select(*current.columns))),
+                               table, feed.PERIOD)
+        if fresh:
+            files.where(F.col("file").isin(*fresh)).write.mode("append").parquet(files_log)
+    if runs:
+        spark.createDataFrame([(r,) for r in runs], "run_id string").write.mode("append").parquet(runs_log)
 
 
 def refresh_current(spark: SparkSession, tables_dir: str) -> str:

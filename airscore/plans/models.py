@@ -10,12 +10,15 @@ trained, saved and registered.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airscore.functions.dates import parse_obs_date
+from airscore.functions.grades import grade_score
 from airscore.functions.numeric import round_half_even
 from airscore.ml import bundles as B
 from airscore.ml.features import (
@@ -27,6 +30,7 @@ from airscore.ml.features import (
     validation_flag,
     with_split,
 )
+from airscore.ml.forecast import forecast_next_day
 from airscore.ml.forest import ForestParams, forest_predictions, importance_frame, importances, train_forest
 from airscore.ml.network import NetworkParams, history_frame, train_network
 from airscore.operators.assessment import (
@@ -35,11 +39,12 @@ from airscore.operators.assessment import (
     standin_forest_prediction,
     standin_network_prediction,
 )
+from airscore.operators.comparisons import city_name, known
 from airscore.operators.reports import latest_reading
 from airscore.plans.readings import cleaned_readings
-from airscore.schema import FEATURES, LABEL
+from airscore.schema import FEATURES, LABEL, POLLUTANT_LIMITS
 from airscore.session import work_path
-from airscore.sources.tables import read_saved_models
+from airscore.sources.tables import read_readings, read_saved_models
 
 Z = [f"z_{f}" for f in FEATURES]
 
@@ -179,8 +184,9 @@ def forest_training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Also writes the importance table next to the bundle.
     """
     bundle, inp = obtain_forest(spark, tables_dir)
+    key = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
     importance_frame(spark, bundle.importances).write.mode("overwrite").parquet(
-        work_path(spark, "tables", "feature_importance"))
+        work_path(spark, "tables", key, "feature_importance"))
     return spark.createDataFrame(
         [("forest", inp.train_rows, inp.test_rows, bundle.metrics["r2"], bundle.metrics["rmse"])],
         "model_kind string, train_rows bigint, test_rows bigint, r2 double, rmse double")
@@ -368,3 +374,38 @@ def bundle_choice(spark: SparkSession, tables_dir: str, train_missing: bool = Tr
 def model_city_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One language-model prompt per city, with the grades both trained models predict."""
     return analysis_prompts(cleaned_readings(spark, tables_dir), livability_assessment(spark, tables_dir))
+
+
+def repair_scores(readings: DataFrame, bundle: B.Bundle) -> DataFrame:
+    """A score for every reading whose grade gives none, and where it comes from.
+
+    A grade word that is only padded counts as that word ('grade'). Otherwise the
+    forest estimates the score from the pollutants and the day ('model'), if
+    none is missing or negative. What is left stays without one ('none').
+    """
+    day = parse_obs_date("obs_date")
+    usable = day.isNotNull() & known(*POLLUTANT_LIMITS)
+    for pollutant in POLLUTANT_LIMITS:
+        usable = usable & (F.col(pollutant) >= 0)
+    broken = readings.where(grade_score("grade").isNull()).dropDuplicates(["reading_id"]).select(
+        "reading_id", "city", "station", day.alias("obs_date"), "grade", *POLLUTANT_LIMITS,
+        F.year(day).alias("year"), F.month(day).alias("month"), grade_score(city_name(F.col("grade"))).alias("padded"),
+        F.coalesce(usable, F.lit(False)).alias("usable"))
+    kept = ["reading_id", "city", "station", "obs_date", "grade"]
+    estimated = F.col("padded").isNull() & F.col("usable")
+    model = forest_predictions(bundle.model, bundle.scaler.transform(broken.where(estimated), keep=kept))
+    others = broken.where(~estimated)
+    return model.select(*kept, F.col("prediction").alias("score"), F.lit("model").alias("source")).unionByName(
+        others.select(*kept, F.col("padded").cast("double").alias("score"),
+                      F.when(F.col("padded").isNull(), "none").otherwise("grade").alias("source")))
+
+
+def repaired_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Livability scores for the landed readings that have none, with the forest trained on the others."""
+    bundle, _ = obtain_forest(spark, tables_dir)
+    return repair_scores(read_readings(spark, tables_dir), bundle)
+
+
+def next_day_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's forecast score for the following day, from 2023 on, beside what came."""
+    return forecast_next_day(read_readings(spark, tables_dir))

@@ -42,6 +42,12 @@ def streamed_latest_station_reading(spark: SparkSession, tables_dir: str) -> Dat
     return S.latest_station_stream(spark, source, _paths(spark, "latest_station", source))
 
 
+def streamed_pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source = _readings_source(tables_dir)
+    paths = _paths(spark, "pollution_episodes", source)
+    return S.pollution_episode_stream(spark, source, paths, paths.table + "-late-rows")
+
+
 def streamed_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = f"{tables_dir.rstrip('/')}/feed_lines.parque[t]"
     paths = _paths(spark, "feed_ingest", source)

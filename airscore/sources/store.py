@@ -59,6 +59,23 @@ class RunLog:
         return rows.where(F.col("run_id").isin(*wanted) if wanted else F.lit(False)).drop("run_id")
 
 
+def new_files(rows: DataFrame, log: str) -> tuple[DataFrame, list[str] | None]:
+    """The files that ``rows`` are read from, and the names of those not yet in the log.
+
+    None instead of names means that there is no log yet, or that a file in it
+    was replaced or removed, so what was made from it must be made afresh.
+    """
+    spark = rows.sparkSession
+    files = rows.select(F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_modification_time").alias("modified")).distinct()
+    if not path_exists(spark, log):
+        return files, None
+    known = spark.read.parquet(log)
+    if not known.join(files, ["file", "modified"], "left_anti").isEmpty():
+        return files, None
+    return files, [r["file"] for r in files.join(known, ["file", "modified"], "left_anti").collect()]
+
+
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Put ``rows`` in place of the partitions of the table at ``path`` that they belong to.
 

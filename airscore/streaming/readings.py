@@ -13,17 +13,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airscore.functions.dates import day_start_utc, parse_obs_date
 from airscore.functions.numeric import nan_to_null
 from airscore.schema import READINGS_SCHEMA
 from airscore.session import path_exists
-from airscore.sources.store import upsert
+from airscore.sources.store import replace_partitions, upsert
 
 LATE_AFTER_DAYS = 8
 KEY_BUCKETS = 16
+EPISODE = ["start_date", "end_date", "days", "peak_aqi", "mean_aqi"]
 
 
 def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -158,6 +159,53 @@ def latest_station_stream(spark: SparkSession, source: str, paths: StreamPaths,
                           "aqi double, loaded_at timestamp")
 
 
+def pollution_episode_stream(spark: SparkSession, source: str, paths: StreamPaths, late_path: str,
+                             limit: float = 200.0, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each station's runs of two or more days with AQI above ``limit`` current; returns the episodes.
+
+    Only readings that land within a week of their day count, each day in its
+    newest version; late ones go to ``late_path``. Every micro-batch merges its
+    newest versions into a table of days, by month, and works out the episodes of
+    the stations it names afresh, since a correction may join or split them. One
+    row with a station's episodes replaces the one before. All of this gives the
+    same result when a batch is repeated, so a restart neither loses nor doubles one.
+    """
+    days, newest = f"{paths.table}-days", F.max(F.struct("loaded_at", "reading_id", "aqi")).alias("newest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        day = parse_obs_date("obs_date")
+        typed = batch.withColumn("day", day).where("day is not null").withColumn(
+            "late", F.col("loaded_at") > day_start_utc(F.date_add("day", LATE_AFTER_DAYS)))
+        typed.where("late").drop("day", "late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        arrived = f"{paths.table}-arrived"
+        typed.where("not late").groupBy("station", "day").agg(newest).write.mode("overwrite").parquet(arrived)
+        fresh = spark.read.parquet(arrived).withColumn("month", F.year("day") * 100 + F.month("day"))
+        months = [r[0] for r in fresh.select("month").distinct().collect()]
+        if not months:
+            return
+        merged = fresh
+        if path_exists(spark, days):
+            merged = spark.read.parquet(days).where(F.col("month").isin(*months)).unionByName(fresh).groupBy(
+                "month", "station", "day").agg(F.max("newest").alias("newest"))
+        replace_partitions(merged, days, "month")
+        bad = F.col("newest.aqi") > F.when(F.isnan("newest.aqi"), None).otherwise(limit)
+        place = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+        stations = fresh.select("station").distinct()
+        runs = (spark.read.parquet(days).where(bad).join(stations, "station", "left_semi")
+                .withColumn("run", F.date_sub("day", place)).groupBy("station", "run")
+                .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count("*").alias("days"),
+                     F.max("newest.aqi").alias("peak_aqi"), F.avg("newest.aqi").alias("mean_aqi")).where("days > 1"))
+        found = runs.groupBy("station").agg(F.collect_list(F.struct(*EPISODE)).alias("episodes"))
+        upsert(stations.join(found, "station", "left").withColumn("bucket", _bucket("station")),
+               paths.table, "bucket", ["station"])
+
+    _run(readings_stream(spark, source, max_files_per_trigger).writeStream
+         .option("checkpointLocation", paths.checkpoint).foreachBatch(handle))
+    kind = "start_date: date, end_date: date, days: bigint, peak_aqi: double, mean_aqi: double"
+    return _read_or_empty(spark, paths.table, f"station string, episodes array<struct<{kind}>>").select(
+        "station", F.inline("episodes"))
+
+
 def _read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The table's columns as in ``schema``; no rows if no micro-batch has written it yet."""
     empty = spark.createDataFrame([], schema)

@@ -29,3 +29,17 @@ SELECT station, city, day AS obs_date, reading_id, aqi, loaded_at FROM (
                                ORDER BY day DESC, loaded_at DESC, reading_id DESC) AS rn
   FROM typed WHERE day IS NOT NULL) WHERE rn = 1
 """
+
+STREAM_POLLUTION_EPISODES_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT reading_id, station, {PARSED_DAY} AS day, aqi, timezone('UTC', loaded_at) AS landed FROM aq_readings
+), bad AS (
+  SELECT * FROM (
+    SELECT * FROM versions WHERE day IS NOT NULL AND landed <= day::TIMESTAMP + INTERVAL 8 DAY
+    QUALIFY row_number() OVER (PARTITION BY station, day ORDER BY landed DESC, reading_id DESC) = 1)
+  WHERE aqi > 200 AND NOT isnan(aqi)
+)
+SELECT station, min(day) AS start_date, max(day) AS end_date, count(*) AS days, max(aqi) AS peak_aqi, avg(aqi) AS mean_aqi
+FROM (SELECT *, day - row_number() OVER (PARTITION BY station ORDER BY day)::INT AS run FROM bad)
+GROUP BY station, run HAVING count(*) > 1
+"""

@@ -154,3 +154,18 @@ def test_lines_with_a_great_many_fields_or_an_open_quote_are_set_aside(spark):
     found = {r.line_no: r for r in parsed.drop("line").collect()}
     assert (found[2].reason, found[2].city, found[2].aqi) == (None, "北,市", 7.0)
     assert found[3].reason == found[4].reason == "field_count"
+
+
+def test_delivery_report_tells_what_each_file_would_do(spark):
+    from datetime import datetime
+    landed = readings_df(spark, [
+        reading(1, station="1A", obs_date="2020-01-04", aqi=10.0, loaded_at=datetime(2020, 1, 4)),
+        reading(2, station="1A", obs_date="2020-01-04", aqi=40.0, loaded_at=datetime(2020, 1, 5)),
+        reading(3, station="2A", obs_date="2020-01-04", aqi=10.0, loaded_at=datetime(2020, 1, 9))])
+    header = "日期,监测点,AQI指数"
+    files = {"inbox/20200105/a.csv": [header, "2020-01-04,1A,50", "2020-01-04,2A,50", "2020/1/5,1A,", "never,1A,5"],
+             "inbox/20200106/b.csv": [header], "inbox/none.csv": [header, "2020-01-04,,5", "2020-01-04,1A,5"]}
+    lines = lines_df(spark, files)
+    assert sorted(map(tuple, feed.delivery_report(lines.union(lines), landed).collect())) == [
+        ("inbox/20200105/a.csv", 3, 1, 1, 1, 1, 10.0), ("inbox/20200106/b.csv", 0, 0, 0, 0, 0, None),
+        ("inbox/none.csv", 2, 0, 1, 0, 1, None)]

@@ -7,7 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from airscore.plans import models
+from airscore.operators import reports
+from airscore.plans import dashboard, models
+from airscore.plans.readings import cleaned_readings
+from airscore.schema import GRADE_SCORES
+from airscore.sources.tables import read_readings
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +23,7 @@ def workspace(spark):
 
 def test_forest_report_and_reuse(spark, small_tables, workspace):
     first = models.forest_training_report(spark, small_tables).first()
-    assert first.model_kind == "forest" and first.r2 > 0.5
+    assert first.model_kind == "forest" and first.r2 >= 0.9 and first.rmse <= 8
     again = models.forest_training_report(spark, small_tables).first()
     assert again == first
     imps = models.forest_feature_importance(spark, small_tables).collect()
@@ -61,3 +65,35 @@ def test_sample_audit_is_repeatable(spark, small_tables, workspace):
     a = models.network_sample_audit(spark, small_tables).collect()
     b = models.network_sample_audit(spark, small_tables).collect()
     assert len(a) == 5 and sorted(a) == sorted(b)
+
+
+def test_missing_scores_are_repaired(spark, small_tables, workspace):
+    readings = read_readings(spark, small_tables)
+    # Made up for the test: a padded grade, and unknown ones with and without all pollutants.
+    sample = readings.where("grade = '优' and not isnan(pm25) and pm25 >= 0").limit(1)
+    odd = [sample.withColumns({"reading_id": F.lit(i).cast("long"), "grade": F.lit(grade), "pm25": F.lit(pm25),
+                               **{m: F.lit(9.0) for m in ("pm10", "so2", "no2", "co", "o3")}})
+           for i, grade, pm25 in ((1, "\u3000良 ", 5.0), (2, "无", 5.0), (3, None, 5.0), (4, "无", float("nan")))]
+    bundle, _ = models.obtain_forest(spark, small_tables)
+    table = readings.unionByName(odd[0]).unionByName(odd[1]).unionByName(odd[2]).unionByName(odd[3])
+    rows = models.repair_scores(table, bundle).collect()
+    found = {r.reading_id: (r.source, r.score) for r in rows}
+    assert found[1] == ("grade", 80.0) and found[4] == ("none", None)
+    assert found[2] == found[3] and found[2][0] == "model"
+    known = [w for w, _ in GRADE_SCORES]
+    assert len(rows) == table.where(~F.coalesce(F.col("grade").isin(known), F.lit(False))).select("reading_id").distinct().count()
+    assert all(r.score is None or 0 <= r.score <= 100 for r in rows)
+
+
+def test_report_records_hold_each_report(spark, small_tables, workspace):
+    rows = {r.city: r for r in dashboard.city_report_records(spark, small_tables).collect()}
+    cleaned = cleaned_readings(spark, small_tables)
+    assert set(rows) == {r.city for r in cleaned.select("city").distinct().collect()}
+    for r in reports.city_dashboard(cleaned).collect():
+        assert (rows[r.city].aqi_mean, rows[r.city].good_rate) == (r.aqi_mean, r.good_rate)
+    for city, r in rows.items():
+        assert [d.grade for d in r.distribution] == [w for w, _ in GRADE_SCORES]
+        assert [t.obs_date for t in r.trend] == sorted(t.obs_date for t in r.trend) and len(r.trend) <= 30
+        assert [m.month for m in r.monthly] == sorted({m.month for m in r.monthly})
+        assert len(r.radar) == 6 and [m.model for m in r.metrics] == ["forest", "network"]
+        assert [i.importance for i in r.importances] == sorted((i.importance for i in r.importances), reverse=True)

@@ -54,6 +54,7 @@ CASES = {
     "stream_late": (streams.streamed_late_grade_counts, readings_sql.STREAM_LATE_GRADE_COUNTS_SQL),
     "stream_latest": (streams.streamed_latest_station_reading,
                       readings_sql.STREAM_LATEST_STATION_READING_SQL),
+    "stream_episodes": (streams.streamed_pollution_episodes, readings_sql.STREAM_POLLUTION_EPISODES_SQL),
     "station_coverage": (readings.station_days_covered, quality_sql.STATION_COVERAGE_SQL),
     "city_spellings": (readings.city_spellings, quality_sql.CITY_SPELLING_VARIANTS_SQL),
     "restatement_drift": (readings.restated_readings, quality_sql.RESTATEMENT_DRIFT_SQL),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import pytest
+from conftest import reading, readings_df
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,26 @@ def test_latest_station_and_late_counts(spark, landed, scratch):
     assert spark.read.parquet(late_path).count() == d.where(late).count()
 
 
+def test_episodes_follow_corrections_in_any_batching(spark, scratch):
+    def row(i, day, aqi, landed):
+        return reading(i, station="1A", obs_date=f"2020-01-{day:02d}", aqi=aqi, loaded_at=datetime(2020, 1, landed))
+
+    # Two episodes that a correction joins, one that it removes, and a late row that changes nothing.
+    rows = [row(1, 1, 250.0, 2), row(2, 2, 300.0, 3), row(3, 3, 100.0, 4), row(4, 4, 260.0, 5), row(5, 5, 270.0, 6),
+            row(6, 8, 400.0, 9), row(7, 9, 400.0, 10), row(8, 3, 240.0, 11), row(9, 9, float("nan"), 12), row(10, 1, 1.0, 25)]
+    want = [("1A", date(2020, 1, 1), date(2020, 1, 5), 5, 300.0, 264.0)]
+    for name, chunks in (("one", 1), ("each", 10)):
+        live = os.path.join(scratch, name)
+        stage(readings_df(spark, rows), live, chunks, "loaded_at", only=set(range(1, chunks)) or {1})
+        paths = S.StreamPaths(f"{live}-ck", f"{live}-t")
+        found = S.pollution_episode_stream(spark, sources(live), paths, f"{live}-late", max_files_per_trigger=4)
+        if chunks > 1:
+            stage(readings_df(spark, rows), live, chunks, "loaded_at", only={chunks})
+            found = S.pollution_episode_stream(spark, sources(live), paths, f"{live}-late")
+        assert [tuple(r) for r in found.collect()] == want
+        assert [r.reading_id for r in spark.read.parquet(f"{live}-late").collect()] == [10]
+
+
 def test_feed_stream_matches_batch_ingest(spark, small_tables, scratch):
     lines = read_feed_lines(spark, small_tables)
     staged = os.path.join(scratch, "inbox")
