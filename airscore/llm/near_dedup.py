@@ -22,9 +22,17 @@ from airscore.llm.storage import saved
 from airscore.llm.tokens import find_words, mix, pieces
 from airscore.session import ship_package
 
-# 20 bands of 4: a pair at similarity 0.8 shares no band with probability 3e-5.
-BANDS, ROWS = 20, 4
+# Coordinates of a signature, and how rarely a pair at the least similarity may share no band of them.
+COORDINATES, MISSES = 80, 1e-4
 SHIFT = 0x9E3779B1
+# Factors of the two permutations.
+SCATTER, RANK = (0x7FEB352D, 0x846CA68B), (0x21F0AAAD, 0xD35A2D97)
+
+
+def band_rows(percent: int) -> int:
+    """Coordinates in a band: as many as find pairs that share ``percent`` of their union (4 for 80)."""
+    return max(r for r in range(1, COORDINATES + 1)
+               if r == 1 or (1 - (percent / 100) ** r) ** (COORDINATES // r) <= MISSES)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,22 +65,23 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.concatenate([[0], np.cumsum(new)])[starts]
 
 
-def _permute(x: np.ndarray) -> np.ndarray:
-    """A permutation of the 32-bit values."""
-    x = (x ^ (x >> np.uint32(16))) * np.uint32(0x7FEB352D)
-    x = (x ^ (x >> np.uint32(15))) * np.uint32(0x846CA68B)
+def _permute(x: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
+    """A permutation of the 32-bit values for every two odd factors."""
+    x = (x ^ (x >> np.uint32(16))) * np.uint32(factors[0])
+    x = (x ^ (x >> np.uint32(15))) * np.uint32(factors[1])
     return x ^ (x >> np.uint32(16))
 
 
 def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One column of BANDS * ROWS minima per set; no set may be empty."""
-    scattered = _permute((shingles >> np.uint64(32)).astype(np.uint32))
-    return np.stack([np.minimum.reduceat(_permute(scattered + np.uint32(k * SHIFT & 0xFFFFFFFF)), starts)
-                     for k in range(1, BANDS * ROWS + 1)])
+    """One column of minima per set, a row for each coordinate; no set may be empty."""
+    scattered = _permute((shingles >> np.uint64(32)).astype(np.uint32), SCATTER)
+    return np.stack([np.minimum.reduceat(_permute(scattered + np.uint32(k * SHIFT & 0xFFFFFFFF), RANK), starts)
+                     for k in range(1, COORDINATES + 1)])
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Per document: size of its set, two sums that identify the set, and its band keys."""
+def _describe(batches: Iterator[pa.RecordBatch], words: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Per document: size of its set, two sums that identify the set, and its keys for bands of ``rows``."""
+    bands = COORDINATES // rows
     for batch in batches:
         at = 0
         for texts in pieces(batch["text"]):
@@ -80,17 +89,18 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             sizes = np.diff(starts)
             full = np.flatnonzero(sizes)
             sums = np.zeros((2, len(texts)), dtype=np.uint64)
-            keys = np.zeros((len(full), BANDS), dtype=np.uint64)
+            keys = np.zeros((len(full), bands), dtype=np.uint64)
             if len(full):
                 begin = starts[:-1][full]
                 sums[0, full] = np.add.reduceat(shingles, begin)
                 sums[1, full] = np.add.reduceat(mix(shingles), begin)
-                for band, rows in enumerate(np.split(signatures(shingles, begin), BANDS)):
+                coordinates = signatures(shingles, begin)
+                for band in range(bands):
                     key = np.full(len(full), band + 1, dtype=np.uint64)
-                    for row in rows:
+                    for row in coordinates[band * rows:(band + 1) * rows]:
                         key = mix(key * np.uint64(0x2545F4914F6CDD1D) + row)
                     keys[:, band] = key
-            ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(at, len(texts)), pa.array(sizes.astype(np.int64)),
                  pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
@@ -138,7 +148,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ship_package(spark)
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = saved(texts.mapInArrow(
-        partial(_describe, words=shingle_words),
+        partial(_describe, words=shingle_words, rows=band_rows(percent)),
         "doc_id long, size long, sum1 long, sum2 long, buckets array<long>"))
     same_set = ["size", "sum1", "sum2"]
     # Equal sets are one class, so thousands of copies cost one row from here on.
@@ -153,7 +163,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     def similar(pairs: DataFrame) -> DataFrame:
         return pairs.mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
-    found = near_components(classes, load_sets, similar, partial(compare_blocks, percent=percent))
+    found = near_components(classes, load_sets, similar, partial(compare_blocks, percent=percent), percent)
     labels = classes.join(found, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("class_component"))
     return described.drop("buckets").join(labels, same_set, "left").select(

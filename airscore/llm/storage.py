@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from airscore.session import run_path
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write the rows to a new folder and read them back.
+def saved(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows to a new folder, by default one of their own, and read them back.
 
     This cuts the lineage, survives lost executors, and tells the planner the
     true size, so that it broadcasts the table only below its own threshold.
     """
-    path = run_path(df.sparkSession, "table")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads once the block ends; it is deleted then."""
+    folder = run_path(spark, "scratch")
+    yield folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

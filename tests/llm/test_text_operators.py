@@ -98,19 +98,20 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(got, key=str) == sorted([(2, ARTICLE), (None, other), (2, third)], key=str)
 
 
-def test_large_groups_near_the_threshold_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [80, 50])
+def test_large_groups_near_the_threshold_lose_no_link(spark, monkeypatch, percent):
     monkeypatch.setattr(blocks, "BLOCK_SETS", 40)
     rng = random.Random(3)
     base = [f"w{i}" for i in range(120)]
     rows = []
     for i in range(160):
-        changed = set(rng.sample(range(120), rng.choice([3, 6, 8, 9, 30])))
+        changed = set(rng.sample(range(120), rng.choice([3, 6, 8, 9, 30] if percent == 80 else [10, 20, 21, 24, 60])))
         rows.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(base))))
     sets = {i: set(zip(t.split(), t.split()[1:], strict=False)) for i, t in rows}
     least = {i: i for i in sets}
     for _ in range(8):
-        least = {i: min(least[j] for j, b in sets.items() if 5 * len(a & b) >= 4 * len(a | b)) for i, a in sets.items()}
-    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+        least = {i: min(least[j] for j, b in sets.items() if 100 * len(a & b) >= percent * len(a | b)) for i, a in sets.items()}
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2, percent)
     assert {r.doc_id: r.component_id for r in got.collect()} == least
     assert 5 < len(set(least.values())) < 150
 
@@ -138,6 +139,14 @@ def test_short_lines_lose_their_copies(spark):
     assert got == {1: rows[0][1], 2: "second\n", 3: rows[2][1]}
 
 
+def test_lines_repeat_across_documents_without_an_id(spark):
+    line = prose(30, 5)
+    rows = [(None, f"{line}\none more"), (None, f"{line}\nand another")]
+    got = [r.text for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum(line in text for text in got) == 1 and len(got) == 2
+
+
 def test_similar_lines_share_a_band(spark):
     rng, pairs = random.Random(5), []
     while len(pairs) < 3000:
