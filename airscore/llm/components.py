@@ -62,9 +62,9 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
 
     ``members`` holds (node, size, buckets): distinct items, the size of their
     sets, and the bucket keys that similar items are likely to share. It is read
-    twice, so it should be a written table. ``load_sets`` gives (node, items) for a
-    table of nodes; ``similar`` keeps those rows of (a, b, items_a, items_b) whose
-    sets share at least ``percent`` of their union.
+    twice, so it should be a written table. ``load_sets`` gives (node, items), the
+    sets or what they are made from, for a table of nodes; ``similar`` keeps those
+    rows of (a, b, items_a, items_b) whose sets share at least ``percent`` of their union.
 
     Every member of a bucket is first compared with the bucket's smallest
     node, which settles large groups of copies in linear work. Only members
