@@ -1,8 +1,8 @@
 """Prepare a corpus for training a language model, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on all documents that the
-one before it kept. All but the last return documents; the last tells where
-every piece of text goes in the training sequences.
+one before it kept. All but the last return documents; the last returns the
+pieces of text that make up the training sequences.
 """
 
 from __future__ import annotations
@@ -56,8 +56,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every piece of text its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Give every piece of text its place in a training sequence.
+
+    The pieces of a sequence, put together by ``offset``, are its whole text.
+    """
+    rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    placed = packing.pack_documents(rows.select(F.col("row_id").alias("doc_id"), "text", "source")).alias("p")
+    piece = F.substring("r.text", F.col("p.start") + 1, F.col("p.size"))
+    return placed.join(rows.alias("r"), F.col("p.doc_id") == F.col("r.row_id")).select(
+        "p.sequence", "p.offset", "r.doc_id", "p.start", "p.size", F.coalesce(piece, F.lit("")).alias("text"))
 
 
 STAGES = [
