@@ -21,6 +21,7 @@ from airscore.functions.dates import parse_obs_date
 from airscore.functions.grades import grade_score
 from airscore.functions.numeric import round_half_even
 from airscore.ml import bundles as B
+from airscore.ml.backtest import yearly_backtest
 from airscore.ml.features import (
     ScalerModel,
     check_features,
@@ -409,3 +410,8 @@ def repaired_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_day_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's forecast score for the following day, from 2023 on, beside what came."""
     return forecast_next_day(read_readings(spark, tables_dir))
+
+
+def unseen_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a forest trained on all earlier years predicts each year's scores."""
+    return yearly_backtest(model_rows(spark, tables_dir))
