@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from airscore.ml.features import (
 )
 from airscore.ml.forest import ForestParams, importances, train_forest
 from airscore.ml.mlp import Layout, init_params, loss_and_grads, predict
-from airscore.ml.network import NetworkParams, history_frame, train_network
+from airscore.ml.network import NetworkParams, _shards, history_frame, train_network
 from airscore.schema import FEATURES
 
 
@@ -174,3 +175,12 @@ def test_network_learns_as_well_in_many_shards(spark):
         model = train_network(df, inputs, "score", NetworkParams(epochs=30, rows_per_shard=rows_per_shard))
         error = predict(model.layout, model.params, held[inputs].to_numpy()) - held["score"]
         assert 1 - float(np.mean(error ** 2)) / float(np.var(held["score"])) > 0.8
+
+
+@pytest.mark.parametrize("batches", [[1000], [3, 400, 7, 590], [250] * 4, [1], []])
+def test_tasks_cut_their_rows_into_even_shards(batches):
+    numbers = iter(range(sum(batches)))
+    frames = [pd.DataFrame({"x": [next(numbers) for _ in range(n)]}) for n in batches]
+    shards = list(_shards(iter(frames), 300))
+    assert [x for s in shards for x in s["x"]] == list(range(sum(batches)))
+    assert all(150 <= len(s) < 450 for s in shards) or len(shards) == 1
