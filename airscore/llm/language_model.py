@@ -6,11 +6,15 @@ it escapes to the next shorter one, where the bytes already ruled out are
 excluded. Each distinct byte gives half of one of its occurrences to the escape
 (method D). The trained counts are fixed, so the chance of every run that occurs
 is worked out once, and each chunk of texts gets those of its own runs.
+
+Runs travel packed: a chunk sends each part of the runs one row, which holds its
+sorted runs and their counts, and gets back a row with a value for each of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airscore.llm.storage import saved
+from airscore.llm.storage import saved, scratch_folder
 from airscore.llm.tokens import FOLD, find_words, pieces, text_bytes
 from airscore.session import ship_package
 
@@ -29,11 +33,12 @@ EDGE = 0xFF
 # Runs whose last context bytes, this many, are equal have their chances worked out together;
 # what shorter contexts need is the counts of at most 65,536 two-byte runs.
 SHARED = 2
-# About this many runs are worked out in one task.
-PART_RUNS = 1 << 19
-# Texts scored together with the counts of their words, in bytes.
+# Texts scored together with the values of their words and runs, in bytes. There are as many parts as chunks.
 CHUNK_BYTES = 16 << 20
 
+COUNTS = "chunk long, kind string, part long, size long, keys binary, n binary"
+VALUES = "chunk long, kind string, size long, keys binary, value binary, part_uses double, part_kinds long"
+
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The run of ``DEPTH + 1`` bytes ending at each byte and at each text's end, and where texts start."""
@@ -105,9 +110,51 @@ def run_chances(runs: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.nda
     return np.log10(chance)
 
 
-def _part_chances(part: pa.Table, short: Broadcast) -> pa.Table:
-    chances = run_chances(part["key"].to_numpy(), part["n"].to_numpy(), short.value)
-    return pa.table({"kind": pa.repeat("run", len(part)), "key": part["key"], "value": chances})
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers of eight bytes, all first bytes first, which suits small and similar numbers."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).reshape(-1).view(dtype)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpack_keys(packed: bytes, size: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, size, np.uint64), dtype=np.uint64)
+
+
+def _column(rows: pa.Table | pa.RecordBatch, name: str, dtype: type | None = None) -> list[np.ndarray]:
+    """The unpacked arrays of a packed column, one for each row; keys without ``dtype``."""
+    both = zip(rows[name].to_pylist(), rows["size"].to_pylist(), strict=True)
+    return [_unpack_keys(p, size) if dtype is None else _unpack(p, size, dtype) for p, size in both]
+
+
+def _part_values(part: pa.Table, short: Broadcast | None) -> pa.Table:
+    """What every chunk needs to know of its keys: chances of runs, or training uses of words."""
+    own = _column(part, "keys")
+    keys, n = _merge(np.concatenate(own), np.concatenate(_column(part, "n", np.int64)))
+    # Single precision is ample for a chance, and packs into half the space.
+    values = n if short is None else run_chances(keys.view(np.int64), n, short.value).astype(np.float32).astype(float)
+    first = np.arange(len(part)) == 0
+    return pa.table({
+        "chunk": part["chunk"], "kind": part["kind"], "size": part["size"], "keys": part["keys"],
+        "value": pa.array([_pack(values[np.searchsorted(keys, k)]) for k in own], pa.binary()),
+        "part_uses": first * n.sum(), "part_kinds": first * np.count_nonzero(n)})
+
+
+def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training uses of the last ``SHARED`` bytes of all runs of a task."""
+    uses = np.zeros(1 << 8 * SHARED)
+    for batch in batches:
+        for keys, n in zip(_column(batch, "keys"), _column(batch, "n", np.int64), strict=True):
+            uses += np.bincount((keys & np.uint64(len(uses) - 1)).view(np.int64), weights=n, minlength=len(uses))
+    seen = np.flatnonzero(uses)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(uses[seen].astype(np.int64))], ["key", "n"])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -128,8 +175,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         yield last, pa.Table.from_batches(held)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per chunk: how often training uses each of its words and byte runs."""
+def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Counts per chunk and part: how often training uses each of its words and byte runs."""
     for chunk, own in _chunks(batches):
         words, uses, runs, times = [], [], [], []
         for texts, train in _with_flags(own):
@@ -143,11 +190,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs.append(kinds)
                 times.append(n * learn)
         for kind, keys, counts in (("word", words, uses), ("run", runs, times)):
-            distinct, n = _merge(np.concatenate(keys), np.concatenate(counts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), chunk, dtype=np.int64)), pa.array([kind] * len(n), pa.string()),
-                 pa.array(distinct.view(np.int64)), pa.array(n.astype(np.int64))],
-                ["chunk", "kind", "key", "n"])
+            distinct, n = _merge(np.concatenate(keys).view(np.uint64), np.concatenate(counts))
+            place = distinct if kind == "word" else distinct >> np.uint64(8) & np.uint64((1 << 8 * SHARED) - 1)
+            part = (place * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order])) + 1
+            groups = [g for g in np.split(order, cuts) if len(g)]
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array([chunk] * len(groups), pa.int64()), "kind": pa.array([kind] * len(groups), pa.string()),
+                "part": pa.array([int(part[g[0]]) for g in groups], pa.int64()),
+                "size": pa.array([len(g) for g in groups], pa.int64()),
+                "keys": pa.array([_pack_keys(distinct[g]) for g in groups], pa.binary()),
+                "n": pa.array([_pack(n[g].astype(np.int64)) for g in groups], pa.binary())})
 
 
 def _with_flags(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -160,14 +214,14 @@ def _with_flags(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, np
 
 def _score(texts: pa.Table, known: pa.Table, total: int, kinds: int, ends: int) -> pa.Table:
     """Score a chunk's texts, given the corpus count of each of their words and the chance of each run."""
-    def sorted_values(kind: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    def sorted_values(kind: str) -> tuple[np.ndarray, np.ndarray]:
         own = known.filter(pc.equal(known["kind"], kind))
-        keys = own["key"].to_numpy().view(dtype)
+        keys = np.concatenate([*_column(own, "keys"), np.zeros(0, dtype=np.uint64)])
         order = np.argsort(keys)
-        return keys[order], own["value"].to_numpy()[order]
+        return keys[order], np.concatenate([*_column(own, "value", np.float64), np.zeros(0)])[order]
 
-    keys, uses = sorted_values("word", np.uint64)
-    run_keys, chances = sorted_values("run", np.int64)
+    keys, uses = sorted_values("word")
+    run_keys, chances = sorted_values("run")
     columns: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
     space = np.log10(float(total + kinds + 1))
     for some, _ in _with_flags(texts):
@@ -179,7 +233,7 @@ def _score(texts: pa.Table, known: pa.Table, total: int, kinds: int, ends: int)
         columns["n_known"].append(sums(n > 0, words.first) + (ends > 0))
         columns["base_score"].append(sums(np.log10(n + 1.0), words.first) + np.log10(ends + 1.0) - tokens * space)
         runs, first = _runs(some)
-        columns["score"].append(sums(chances[np.searchsorted(run_keys, runs)], first))
+        columns["score"].append(sums(chances[np.searchsorted(run_keys, runs.view(np.uint64))], first))
     return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "train": texts["train"],
                      **{k: np.concatenate(v) for k, v in columns.items()}})
 
@@ -198,35 +252,28 @@ def score_documents(documents: DataFrame) -> DataFrame:
     ship_package(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
-    # Words and runs are too many to broadcast: each chunk of texts gets the values of its own.
-    texts = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
-    texts = saved(texts.repartition(int(chunks), "chunk").sortWithinPartitions("chunk"))
-    counts = saved(texts.mapInArrow(_count, "chunk long, kind string, key long, n long"))
-    ends = texts.where("train").count()
-
-    runs = saved(counts.where("kind = 'run'").groupBy("key").agg(F.sum("n").alias("n")))
-    short = runs.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key")).agg(
-        F.sum("n").alias("n")).toArrow()
-    short = spark.sparkContext.broadcast((short["key"].to_numpy(), short["n"].to_numpy()))
-    shared = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
-    parts = runs.count() // PART_RUNS + 1
-    chances = runs.groupBy(F.pmod(F.xxhash64(shared), F.lit(parts)).alias("part")).applyInArrow(
-        lambda part: _part_chances(part, short), "kind string, key long, value double")
-
-    words = counts.where("kind = 'word'")
-    corpus = saved(words.groupBy("key").agg(F.sum("n").alias("n")))
-    seen = corpus.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
-    total, kinds = (seen["n"] or 0) + ends, seen["kinds"] + (ends > 0)
-    values = corpus.select(F.lit("word").alias("kind"), "key", F.col("n").cast("double").alias("value")).union(chances)
-    # A chunk counted in two parts gets some values twice, which does no harm.
-    known = counts.select("chunk", "kind", "key").join(values, ["kind", "key"])
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _score(left, right, total, kinds, ends)
-
-    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
-        score,
-        "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
-    ).withColumn("train_tokens", F.lit(total).cast("long"))
+    with scratch_folder(spark) as folder:
+        # Words and runs are too many to broadcast: each chunk of texts gets the values of its own.
+        texts = documents.select(
+            F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id",
+            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
+        texts = saved(texts.repartition(int(chunks), "chunk").sortWithinPartitions("chunk"), folder)
+        counts = saved(texts.mapInArrow(partial(_count, parts=int(chunks)), COUNTS), folder)
+        ends = texts.where("train").count()
+
+        words, runs = counts.where("kind = 'word'"), counts.where("kind = 'run'")
+        short = runs.mapInArrow(_short_runs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+        short = spark.sparkContext.broadcast((short["key"].to_numpy(), short["n"].to_numpy()))
+        words = saved(words.groupBy("part").applyInArrow(lambda part: _part_values(part, None), VALUES), folder)
+        runs = runs.groupBy("part").applyInArrow(lambda part: _part_values(part, short), VALUES)
+        seen = words.agg(F.sum("part_uses").cast("long").alias("n"), F.sum("part_kinds").alias("kinds")).first()
+        total, kinds = (seen["n"] or 0) + ends, (seen["kinds"] or 0) + (ends > 0)
+
+        def score(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _score(left, right, total, kinds, ends)
+
+        # A chunk counted in two pieces gets some values twice, which does no harm.
+        return saved(texts.groupBy("chunk").cogroup(words.union(runs).groupBy("chunk")).applyInArrow(
+            score,
+            "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
+        ).withColumn("train_tokens", F.lit(total).cast("long")))
