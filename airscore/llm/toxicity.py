@@ -1,14 +1,16 @@
 """Toxicity by a bidirectional gated recurrent network with attention pooling.
 
-Every word enters as the sum of three learned vectors: of the word itself and
-of its first and last four characters. Texts are read in overlapping
-windows; the most toxic window decides. Training is back-propagation in NumPy
-through each training text's highest window.
+Every word enters as a learned vector of its own plus the mean of those of all
+its runs of four bytes. A long word enters as several tokens, so that none of its
+runs is lost in the mean. Texts are read in windows that overlap by half; the
+most toxic window decides. Training is back-propagation in NumPy through each
+training text's highest window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,26 +20,51 @@ from pyspark.sql import DataFrame
 from airscore.llm.tokens import find_words, pieces
 from airscore.session import ship_package
 
-WINDOW, STEP = 32, 24
-BUCKETS = 1 << 13  # of each of the three inputs; one more row stands for padding
+WINDOW, STEP = 32, 16
+TOKEN_GRAMS = 16  # most runs of four bytes in one token
+BUCKETS = 1 << 15  # of words and of runs; one more row stands for padding
+BLOCK = 4096  # windows searched at once in training
 WIDTH, HIDDEN = 6, 4
 
 Params = dict[str, np.ndarray]
 
 
-def _inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Three buckets per word, and where each text's words start. The last row is padding."""
-    words = find_words(texts)
-    head = np.zeros(len(words.begin), dtype=np.uint32)
-    tail = head.copy()
-    for j in range(4):
-        head = head << np.uint32(8) | words.data[np.minimum(words.begin + j, words.end)]
-        tail = tail << np.uint32(8) | words.data[np.maximum(words.end - j, words.begin)]
-    rows = np.full((len(head) + 1, 3), BUCKETS, dtype=np.int64)
-    rows[:-1, 0] = words.hashes >> np.uint64(51)
-    rows[:-1, 1] = (head * np.uint32(0x9E3779B1)) >> np.uint32(19)
-    rows[:-1, 2] = (tail * np.uint32(0x85EBCA6B)) >> np.uint32(19)
-    return rows, words.first
+@dataclass(frozen=True)
+class Tokens:
+    """Buckets of tokens: token i has ``word[i]`` and ``gram[start[i]:start[i + 1]]``."""
+
+    word: np.ndarray
+    gram: np.ndarray
+    start: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Tokens:
+        sizes = self.start[chosen + 1] - self.start[chosen]
+        start = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(start[-1]) + np.repeat(self.start[chosen] - start[:-1], sizes)
+        return Tokens(self.word[chosen], self.gram[at], start)
+
+
+def _inputs(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+    """All tokens, and where each text's start. One more token at the end is padding."""
+    parts, first, grams = [], [np.zeros(1, dtype=np.int64)], 0
+    for some in pieces(texts):
+        words = find_words(some)
+        sizes = np.maximum(words.end - words.begin - 2, 1)
+        begins = np.cumsum(sizes) - sizes
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        number = np.arange(len(word)) - begins[word]
+        at, end = words.begin[word] + number, words.end[word]
+        code = np.zeros(len(word), dtype=np.uint32)
+        for j in range(4):
+            code = code << np.uint32(8) | words.data[np.minimum(at + j, end)]
+        start = np.flatnonzero(number % TOKEN_GRAMS == 0)
+        parts.append(((words.hashes[word[start]] >> np.uint64(49)).astype(np.uint16),
+                      (code * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.uint16), start + grams))
+        first.append(first[-1][-1] + np.searchsorted(word[start], words.first[1:]))
+        grams += len(word)
+    padding = np.array([BUCKETS], dtype=np.uint16)
+    word, gram, start = zip(*parts, (padding, padding, np.array([grams, grams + 1])), strict=True)
+    return Tokens(*map(np.concatenate, (word, gram, start))), np.concatenate(first)
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +82,12 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(at < first[text + 1][:, None], at, first[-1]), begins[:-1]
 
 
+def _own(tokens: Tokens, at: np.ndarray) -> tuple[Tokens, np.ndarray]:
+    """Only the tokens of some windows, and the windows in terms of these."""
+    used, where = np.unique(at, return_inverse=True)
+    return tokens.take(used), where.reshape(at.shape)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -75,9 +108,10 @@ def _read(gates: np.ndarray, at: np.ndarray, recurrent: np.ndarray, trace: list
     return states
 
 
-def _forward(p: Params, rows: np.ndarray, at: np.ndarray, traces: list | None = None):
+def _forward(p: Params, tokens: Tokens, at: np.ndarray, traces: list | None = None):
     """Log-odds of every window, with what back-propagation needs."""
-    words = p["word"][rows[:, 0]] + p["head"][rows[:, 1]] + p["tail"][rows[:, 2]]
+    grams = np.add.reduceat(p["gram"][tokens.gram], tokens.start[:-1])
+    words = p["word"][tokens.word] + grams / np.diff(tokens.start)[:, None].astype(np.float32)
     states = []
     for side, order in (("f", at), ("b", at[:, ::-1])):
         trace = None if traces is None else []
@@ -92,9 +126,9 @@ def _forward(p: Params, rows: np.ndarray, at: np.ndarray, traces: list | None =
     return pooled @ p["out"] + p["out_bias"][0], words, both, share, pooled
 
 
-def _gradients(p: Params, rows: np.ndarray, at: np.ndarray, labels: np.ndarray) -> Params:
+def _gradients(p: Params, tokens: Tokens, at: np.ndarray, labels: np.ndarray) -> Params:
     traces: list = []
-    odds, words, both, share, pooled = _forward(p, rows, at, traces)
+    odds, words, both, share, pooled = _forward(p, tokens, at, traces)
     error = ((_sigmoid(odds) - labels) / len(labels)).astype(np.float32)
     g = {k: np.zeros_like(v) for k, v in p.items()}
     g["out"], g["out_bias"] = pooled.T @ error, np.array([error.sum()], dtype=np.float32)
@@ -102,6 +136,7 @@ def _gradients(p: Params, rows: np.ndarray, at: np.ndarray, labels: np.ndarray)
     d_share = np.einsum("twh,wh->tw", both, back)
     d_focus = share * (d_share - (share * d_share).sum(axis=0))
     g["focus"] = np.einsum("tw,twh->h", d_focus, both)
+    d_words = np.zeros_like(words)
     d_both = share[..., None] * back + d_focus[..., None] * p["focus"]
     for side, order, d_states, trace in (
             ("f", at, d_both[..., :HIDDEN], traces[0]),
@@ -118,14 +153,15 @@ def _gradients(p: Params, rows: np.ndarray, at: np.ndarray, labels: np.ndarray)
             g["re_" + side] += before.T @ d_carried
             g["in_" + side] += words[order[:, t]].T @ d_given
             g["bias_" + side] += d_given.sum(axis=0)
-            d_word = d_given @ p["in_" + side].T
-            for name, column in (("word", 0), ("head", 1), ("tail", 2)):
-                np.add.at(g[name], rows[order[:, t], column], d_word)
+            np.add.at(d_words, order[:, t], d_given @ p["in_" + side].T)
             d_state = d_state * keep + d_carried @ p["re_" + side].T
+    sizes = np.diff(tokens.start)
+    np.add.at(g["word"], tokens.word, d_words)
+    np.add.at(g["gram"], tokens.gram, np.repeat(d_words / sizes[:, None].astype(np.float32), sizes, axis=0))
     return g
 
 
-def _start(rows: np.ndarray, first: np.ndarray, labels: np.ndarray, rng: np.random.RandomState) -> Params:
+def _start(tokens: Tokens, first: np.ndarray, labels: np.ndarray, rng: np.random.RandomState) -> Params:
     """Small random weights; the first input dimension starts at a bucket's class log-odds."""
     small = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     p: Params = {"focus": small(2 * HIDDEN), "out": small(2 * HIDDEN),
@@ -133,22 +169,21 @@ def _start(rows: np.ndarray, first: np.ndarray, labels: np.ndarray, rng: np.rand
     for side in "fb":
         p |= {"in_" + side: small(WIDTH, 3 * HIDDEN), "re_" + side: small(HIDDEN, 3 * HIDDEN),
               "bias_" + side: np.zeros(3 * HIDDEN, dtype=np.float32)}
-    text = np.repeat(np.arange(len(labels)), np.diff(first))
-    for column, name in enumerate(("word", "head", "tail")):
+    for name, buckets, begins in (("word", tokens.word, first), ("gram", tokens.gram, tokens.start[first])):
+        counts = np.full((2, BUCKETS + 1), 5.0)
+        for label, low, high in zip(labels, begins[:-1], begins[1:], strict=True):
+            counts[label, np.unique(buckets[low:high])] += 1
         p[name] = small(BUCKETS + 1, WIDTH) * 0.1
-        seen = np.unique(text * (BUCKETS + 1) + rows[:-1, column])
-        bucket, toxic = seen % (BUCKETS + 1), labels[seen // (BUCKETS + 1)] == 1
-        counts = [np.bincount(bucket[side], minlength=BUCKETS + 1) + 5.0 for side in (toxic, ~toxic)]
-        p[name][:, 0] = np.log(counts[0] / counts[1])
+        p[name][:, 0] = np.log(counts[1] / counts[0])
     return p
 
 
-def train(sample: pa.Table, epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Params:
+def train(sample: pa.Table, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Params:
     """Fit on (text, label) rows with Adam."""
     rng = np.random.RandomState(seed)
     labels = sample["label"].to_numpy()
-    rows, first = _inputs(sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string()))
-    p = _start(rows, first, labels, rng)
+    tokens, first = _inputs(sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string()))
+    p = _start(tokens, first, labels, rng)
     if not len(labels):
         return p
     at, begins = _windows(first)
@@ -156,13 +191,12 @@ def train(sample: pa.Table, epochs: int = 6, batch: int = 64, rate: float = 0.01
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     step = 0
     for _ in range(epochs):
-        odds = _forward(p, rows, at)[0]
+        odds = np.concatenate([_forward(p, *_own(tokens, at[low:low + BLOCK]))[0] for low in range(0, len(at), BLOCK)])
         top = np.array([b + int(np.argmax(odds[b:e])) for b, e in zip(begins, ends, strict=True)])
         order = rng.permutation(len(labels))
         for chosen in np.array_split(order, -(-len(order) // batch)):
             step += 1
-            used, where = np.unique(at[top[chosen]], return_inverse=True)
-            found = _gradients(p, rows[used], where.reshape(-1, WINDOW), labels[chosen])
+            found = _gradients(p, *_own(tokens, at[top[chosen]]), labels[chosen])
             for k, grad in found.items():
                 m, v = moments[k]
                 m += 0.1 * (grad - m)
@@ -173,9 +207,9 @@ def train(sample: pa.Table, epochs: int = 6, batch: int = 64, rate: float = 0.01
 
 def score_texts(texts: pa.Array, model: Params) -> np.ndarray:
     """Chance that each text is toxic: that of its most toxic window."""
-    rows, first = _inputs(texts)
+    tokens, first = _inputs(texts)
     at, begins = _windows(first)
-    return _sigmoid(np.maximum.reduceat(_forward(model, rows, at)[0], begins).astype(np.float64))
+    return _sigmoid(np.maximum.reduceat(_forward(model, tokens, at)[0], begins).astype(np.float64))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Params) -> Iterator[pa.RecordBatch]:
