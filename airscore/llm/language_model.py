@@ -233,7 +233,9 @@ def _score(texts: pa.Table, known: pa.Table, total: int, kinds: int, ends: int)
         columns["n_known"].append(sums(n > 0, words.first) + (ends > 0))
         columns["base_score"].append(sums(np.log10(n + 1.0), words.first) + np.log10(ends + 1.0) - tokens * space)
         runs, first = _runs(some)
-        columns["score"].append(sums(chances[np.searchsorted(run_keys, runs.view(np.uint64))], first))
+        # Looking up each distinct run once, in order, stays within the CPU caches.
+        distinct, where = np.unique(runs.view(np.uint64), return_inverse=True)
+        columns["score"].append(sums(chances[np.searchsorted(run_keys, distinct)][where], first))
     return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "train": texts["train"],
                      **{k: np.concatenate(v) for k, v in columns.items()}})
 
