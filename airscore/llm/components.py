@@ -57,7 +57,7 @@ def _contract(links: DataFrame, folder: str) -> DataFrame:
 def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame],
                     similar: Callable[[DataFrame], DataFrame],
                     compare_large: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-                    percent: int = 80) -> DataFrame:
+                    percent: int = 80, paired_members: int = PAIRED_MEMBERS) -> DataFrame:
     """Components of similar items: (node, component) for every item with a similar one.
 
     ``members`` holds (node, size, buckets): distinct items, the size of their
@@ -69,7 +69,7 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
     Every member of a bucket is first compared with the bucket's smallest
     node, which settles large groups of copies in linear work. Only members
     that then still lie in different components are compared with each other.
-    In buckets of over ``PAIRED_MEMBERS``, ``compare_large`` does this where
+    In buckets of over ``paired_members``, ``compare_large`` does this where
     given: it takes (bucket, node, component, n, total), with the bucket's
     number of members and sum of sizes, and the sets, and returns links (a, b)
     that connect what is similar.
@@ -97,7 +97,7 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.count("*").alias("n"), F.sum("size").alias("total")).where("low < high").drop("low", "high")
         open_keys = saved(labelled.join(mixed, "bucket"), folder)
-        paired = open_keys if compare_large is None else open_keys.where(F.col("n") <= PAIRED_MEMBERS)
+        paired = open_keys if compare_large is None else open_keys.where(F.col("n") <= paired_members)
         one, other = paired.alias("x"), paired.alias("y")
         rest = (one.join(other, F.col("x.bucket") == F.col("y.bucket"))
                 .where("x.component < y.component")
@@ -107,6 +107,6 @@ def near_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
                 .distinct().join(star, ["a", "b"], "left_anti"))
         more = checked(rest)
         if compare_large is not None:
-            more = more.union(compare_large(open_keys.where(F.col("n") > PAIRED_MEMBERS), sets))
+            more = more.union(compare_large(open_keys.where(F.col("n") > paired_members), sets))
         more = saved(more, folder)
         return found if more.isEmpty() else connected_components(links.union(more))

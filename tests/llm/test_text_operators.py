@@ -163,8 +163,7 @@ def test_similar_lines_share_a_band(spark):
     assert sum(not keys[2 * i] & keys[2 * i + 1] for i in range(len(pairs))) <= 1
 
 
-def test_lines_around_a_common_passage_lose_only_their_twins(spark, monkeypatch):
-    monkeypatch.setattr(components, "PAIRED_MEMBERS", 4)
+def test_lines_around_a_common_passage_lose_only_their_twins(spark):
     rng = random.Random(4)
     passage = "".join(rng.choices(string.ascii_lowercase + " ", k=200))
     lines = [passage + "".join(rng.choices(string.ascii_lowercase, k=100)) for _ in range(80)]
