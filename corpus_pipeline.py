@@ -7,6 +7,8 @@ pieces of text that make up the training sequences.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from airscore.llm import (
     packing,
     quality_rules,
 )
-from airscore.llm.storage import saved
+from airscore.llm.storage import result_only, saved, scratch_folder
 from airscore.llm.text import text_key
 from airscore.sources.tables import read_table
 
@@ -25,8 +27,8 @@ from airscore.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break a rule of the current quality policy."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    # Written first: a filter pushed into the measurements would repeat them for every word.
-    ledger = saved(quality_rules.rule_ledger(rows).select("row", "failed_rules"))
+    # Exploded, since a filter pushed into the measurements would repeat them for every word.
+    ledger = quality_rules.rule_ledger(rows).select("row", F.explode(F.array("failed_rules")).alias("failed_rules"))
     return ledger.where(quality_rules.passes()).select("row.*")
 
 
@@ -41,16 +43,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near-copies, also where ids repeat or are missing."""
     rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()))
-    groups = near_dedup.near_duplicates(rows, doc_id="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
-    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"))
-    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
+
+    def first_rows() -> DataFrame:
+        groups = near_dedup.near_duplicates(rows, doc_id="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+        first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"))
+        return first.select("first.row_id")
+
+    return rows.join(result_only(spark, first_rows), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select("doc_id", "text_key").alias("h")
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    hit = result_only(spark, lambda: decontamination.contamination(docs, benchmark).where("n_hit > 0").select(
+        "doc_id", "text_key")).alias("h")
     same = (F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))) & (text_key(F.col("d.text")) == F.col("h.text_key"))
     return docs.alias("d").join(hit, same, "left_anti").select(*docs.columns)
 
@@ -77,8 +84,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written before the next stage."""
+    """Apply all stages to ``documents``; each result is written before the next stage.
+
+    A stage's tables are deleted once nothing reads them, so that the disk holds two results at most.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with ExitStack() as read:
+        for _, stage in earlier:
+            with ExitStack() as written:
+                folder = written.enter_context(scratch_folder(spark))
+                docs = result_only(spark, lambda stage=stage, docs=docs: stage(spark, docs, tables_dir), folder)
+                read.close()
+                read.push(written.pop_all())
+        return result_only(spark, lambda: last(spark, docs, tables_dir))

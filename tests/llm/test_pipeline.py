@@ -2,11 +2,13 @@
 
 import random
 import string
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airscore.session import work_path
 
 
 def prose(words, seed):
@@ -48,3 +50,12 @@ def test_every_stage_takes_no_documents(spark, tables):
         left = stage(spark, nothing, tables)
         assert left.count() == 0
         assert name == "packing" or left.columns == nothing.columns
+
+
+def test_only_the_result_stays_on_disk(spark, tables):
+    def stored():
+        return {p for p in Path(work_path(spark, "runs")).glob("**/*.parquet") if p.is_file()}
+
+    before = stored()
+    rows = corpus_pipeline.run(spark, tables)
+    assert {str(p) for p in stored() - before} == {f.removeprefix("file://") for f in rows.inputFiles()}
