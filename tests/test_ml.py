@@ -17,7 +17,7 @@ from airscore.ml.features import (
     with_split,
 )
 from airscore.ml.forest import ForestParams, importances, train_forest
-from airscore.ml.mlp import Layout, init_params, loss_and_grads, predict
+from airscore.ml.mlp import Layout, TrainState, init_params, loss_and_grads, predict, train_epoch
 from airscore.ml.network import NetworkParams, _shards, history_frame, train_network
 from airscore.schema import FEATURES
 
@@ -184,3 +184,18 @@ def test_tasks_cut_their_rows_into_even_shards(batches):
     shards = list(_shards(iter(frames), 300))
     assert [x for s in shards for x in s["x"]] == list(range(sum(batches)))
     assert all(150 <= len(s) < 450 for s in shards) or len(shards) == 1
+
+
+def test_shards_side_by_side_learn_as_if_alone():
+    layout, rng = Layout(), np.random.default_rng(1)
+    state = TrainState(init_params(layout, 1), np.zeros(layout.size), np.zeros(layout.size), 0.0)
+    data = [(x, 60 + 9 * x[:, 0]) for x in (rng.normal(size=(n, 8)) for n in (40, 3, 61, 56, 1))]
+
+    def train(numbers):
+        shards = [(*data[i], np.random.default_rng(i)) for i in numbers]
+        return [(s.pack(), sq, ab) for s, sq, ab in train_epoch(layout, state, shards, 8, 0.3, 0.001)]
+
+    for i, (together, sq, ab) in enumerate(train(range(5))):
+        alone, sq_alone, ab_alone = train([i])[0]
+        assert np.allclose(together, alone, rtol=1e-9) and np.isclose(sq, sq_alone) and np.isclose(ab, ab_alone)
+        assert together[-1] == -(-len(data[i][1]) // 8)
