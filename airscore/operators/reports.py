@@ -226,9 +226,23 @@ def approx_city_medians(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
 def air_quality_subtotals(cleaned: DataFrame) -> DataFrame:
     """Figures by city, season and year with every subtotal and the grand total; null stands for all.
 
-    All groupings come from one pass, and each computes its means, medians and
-    station numbers from the readings themselves, never from finer rows.
+    Every grouping takes its figures over all the readings it covers. Readings that are
+    alike in city, season, year and AQI are counted first, which loses nothing that the
+    means and medians need, so that the eight groupings repeat counts instead of readings.
     """
-    return cleaned.cube("city", "season", "year").agg(
-        F.count("*").alias("readings"), F.count_distinct("station").alias("stations"),
-        F.avg("aqi").alias("aqi_mean"), _median("aqi").alias("aqi_median"), F.avg("score").alias("score_mean"))
+    keys = ["city", "season", "year"]
+    alike = cleaned.groupBy(*keys, "aqi").agg(
+        F.count("*").alias("n"), F.sum("score").alias("score_sum"), F.count("score").alias("score_n"))
+    valued = F.when(F.col("aqi").isNotNull(), F.col("n"))
+    figures = alike.cube(*keys).agg(
+        F.grouping_id().alias("over"), F.sum("n").alias("readings"),
+        (F.sum(F.col("aqi") * F.col("n")) / F.sum(valued)).alias("aqi_mean"),
+        F.percentile("aqi", F.lit(0.5), F.col("n")).alias("aqi_median"),
+        F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("score_mean"))
+    stations = cleaned.select(*keys, "station").distinct().cube(*keys).agg(
+        F.grouping_id().alias("over"), F.count_distinct("station").alias("stations"))
+    same = F.col("f.over") == F.col("s.over")
+    for key in keys:
+        same = same & F.col(f"f.{key}").eqNullSafe(F.col(f"s.{key}"))
+    return figures.alias("f").join(stations.alias("s"), same).select(
+        *[f"f.{key}" for key in keys], "readings", "stations", "aqi_mean", "aqi_median", "score_mean")

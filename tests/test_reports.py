@@ -103,3 +103,16 @@ def test_approx_medians_within_rank_error(spark, small_tables):
         middle = 0.5 * (n - 1)
         ranks = [i for i, v in enumerate(vals) if v == r.aqi_median]
         assert ranks and min(abs(i - middle) for i in ranks) <= allowed + 0.5
+
+
+def test_subtotals_repeat_counts_instead_of_readings(spark):
+    rows = [("甲", "冬", 2020, "1A", 50.0, 80), ("甲", "冬", 2020, "1B", 50.0, None), ("甲", "夏", 2020, "1A", 90.0, 60),
+            ("乙", "夏", 2021, "2A", 20.0, None)]
+    found = reports.air_quality_subtotals(
+        spark.createDataFrame(rows, "city string, season string, year int, station string, aqi double, score int"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert all("Aggregate" in after for line, after in zip(plan, plan[1:], strict=False) if "Expand" in line)
+    figures = {tuple(r[:3]): tuple(r[3:]) for r in found.collect()}
+    assert figures[None, None, None] == (4, 3, 52.5, 50.0, 70.0)
+    assert figures["甲", None, 2020] == (3, 2, 190 / 3, 50.0, 70.0)
+    assert figures["乙", None, None] == (1, 1, 20.0, 20.0, None)
