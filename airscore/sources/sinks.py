@@ -10,6 +10,8 @@ from airscore.session import path_exists
 
 # Microseconds and the offset, so that a timestamp survives a round trip.
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A CSV file whose cells may hold line breaks is read by one task, so none may grow with the table.
+ROWS_PER_CSV_FILE = 500_000
 
 
 class NotATableError(ValueError):
@@ -34,6 +36,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         # Spark's CSV writer trims cell text unless told not to; padded values
         # such as " 优" must survive a round trip.
         (writer.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+               .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
                .option("timestampFormat", TIMESTAMPS)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))

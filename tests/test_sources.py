@@ -6,6 +6,7 @@ import os
 
 from airscore.operators import cleaning, reports
 from airscore.plans.cleaning_run import CITY_STATS_SCHEMA, run_cleaning
+from airscore.sources import sinks
 from airscore.sources.csv_files import csv_scan, typed_day
 from airscore.sources.sinks import read_written, write_table
 from conftest import reading, readings_df
@@ -68,3 +69,12 @@ def test_sink_refuses_to_replace_a_foreign_folder(spark, scratch):
     write_table(df, table)
     write_table(df, table)
     assert spark.read.parquet(table).count() == 1
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_CSV_FILE", 10)
+    rows = spark.range(95, numPartitions=1).selectExpr("id", "concat('a\n', id) AS text")
+    sinks.write_table(rows, f"{scratch}/lines", "csv")
+    back = sinks.read_written(spark, f"{scratch}/lines", rows.schema, "csv")
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(rows.collect())
