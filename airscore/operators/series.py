@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airscore.operators.comparisons import known, newest_days
+from airscore.operators.comparisons import by_station, known, newest_days
 from airscore.schema import MEASURES
 
 
@@ -54,7 +54,7 @@ def gap_filled_readings(readings: DataFrame, longest_gap: int = 3) -> DataFrame:
     the values around them. ``filled`` names the measures filled that day.
     """
     by_day = Window.partitionBy("station").orderBy("day")
-    days = newest_days(readings).withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"))
+    days = newest_days(by_station(readings)).withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"))
     # A reading also gives the days up to the next one, which have no values of their own.
     daily = days.withColumn("obs_date", F.explode(F.sequence("day", "until"))).withColumn(
         "observed", F.col("obs_date") == F.col("day"))

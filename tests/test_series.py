@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from conftest import reading, readings_df
 
-from airscore.operators import history, series
+from airscore.operators import comparisons, history, series
 
 DAY = date(2020, 1, 1)
 NAN = float("nan")
@@ -69,6 +69,15 @@ def test_gaps_are_filled_like_day_by_day(spark, rows):
     assert got == want
 
 
+def test_more_readings_are_filled_in_more_tasks(spark, rows, monkeypatch):
+    table = readings_df(spark, rows)
+    want = sorted(map(str, series.gap_filled_readings(table).collect()))
+    monkeypatch.setattr(comparisons, "READINGS_PER_TASK", 10)
+    filled = series.gap_filled_readings(table)
+    assert filled.rdd.getNumPartitions() == len(rows) // 10
+    assert sorted(map(str, filled.collect())) == want
+
+
 def test_city_episodes_count_like_day_by_day(spark, rows):
     bad = {(r[1].strip(), s, d): r[5] for (s, d), r in winners(rows).items() if usable(r[5]) and r[5] > 150}
     one = timedelta(days=1)
