@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airscore.functions.grades import grade_score
-from airscore.operators.comparisons import known, newest_days
+from airscore.operators.comparisons import by_station, known, newest_days
 from airscore.schema import POLLUTANT_LIMITS
 from airscore.session import run_path
 
@@ -37,7 +37,7 @@ def next_day_rows(readings: DataFrame) -> DataFrame:
     target = F.date_add("day", 1)
     # The year as a circle: high in July and in April.
     angle = F.dayofyear("target_date") * (2 * math.pi / 365.25)
-    rows = newest_days(readings, "grade").withColumn("score", grade_score("grade")).withColumn("usable", usable)
+    rows = newest_days(by_station(readings), "grade").withColumn("score", grade_score("grade")).withColumn("usable", usable)
     return rows.select(
         "station", target.alias("target_date"), F.col("score").alias("score_before"), *POLLUTANT_LIMITS, "usable",
         F.when(F.lead("day").over(by_day) == target, F.lead("score").over(by_day)).alias("actual"),

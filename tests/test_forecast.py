@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from airscore.ml.forecast import CUTOFF, forecast_next_day, next_day_rows
+from airscore.operators import comparisons
 from airscore.sources.tables import read_readings
 
 
@@ -39,3 +40,12 @@ def test_later_readings_change_no_forecast(spark, small_tables):
 def test_without_history_the_score_stays(spark, small_tables):
     rows = forecast_next_day(read_readings(spark, small_tables).where("obs_date > '2023'"))
     assert rows.where("predicted != score_before").count() == 0 < rows.count()
+
+
+def test_more_readings_are_joined_to_their_past_in_more_tasks(spark, small_tables, monkeypatch):
+    readings = read_readings(spark, small_tables)
+    want = sorted(map(str, next_day_rows(readings).collect()))
+    monkeypatch.setattr(comparisons, "READINGS_PER_TASK", 100)
+    rows = next_day_rows(readings)
+    assert rows.rdd.getNumPartitions() == -(-readings.count() // 100)
+    assert sorted(map(str, rows.collect())) == want
