@@ -17,7 +17,7 @@ from airscore.ml.features import (
     with_split,
 )
 from airscore.ml.forest import ForestParams, importances, train_forest
-from airscore.ml.mlp import Layout, TrainState, init_params, loss_and_grads, predict, train_epoch
+from airscore.ml.mlp import Layout, TrainState, _forward_backward, init_params, loss_and_grads, predict, train_epoch
 from airscore.ml.network import NetworkParams, _shards, history_frame, train_network
 from airscore.schema import FEATURES
 
@@ -199,3 +199,14 @@ def test_shards_side_by_side_learn_as_if_alone():
         alone, sq_alone, ab_alone = train([i])[0]
         assert np.allclose(together, alone, rtol=1e-9) and np.isclose(sq, sq_alone) and np.isclose(ab, ab_alone)
         assert together[-1] == -(-len(data[i][1]) // 8)
+
+
+def test_networks_side_by_side_have_their_own_gradients():
+    layout, rng = Layout(), np.random.default_rng(2)
+    vectors = np.stack([init_params(layout, seed) for seed in range(3)])
+    x, y = rng.normal(size=(8, 3, 8)), rng.normal(size=(8, 3))
+    grads = np.zeros_like(vectors)
+    out, _ = _forward_backward(layout.views(vectors), layout.views(grads), x, y, None)
+    for i, vec in enumerate(vectors):
+        _, alone, grad, _ = loss_and_grads(layout, vec, x[:, i], y[:, i], None)
+        assert np.allclose(out[:, i], alone) and np.allclose(grads[i], grad)
