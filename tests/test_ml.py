@@ -18,7 +18,7 @@ from airscore.ml.features import (
 )
 from airscore.ml.forest import ForestParams, importances, train_forest
 from airscore.ml.mlp import Layout, TrainState, _forward_backward, init_params, loss_and_grads, predict, train_epoch
-from airscore.ml.network import NetworkParams, _shards, history_frame, train_network
+from airscore.ml.network import NetworkParams, _shards, deal_rows, history_frame, train_network
 from airscore.schema import FEATURES
 
 
@@ -210,3 +210,13 @@ def test_networks_side_by_side_have_their_own_gradients():
     for i, vec in enumerate(vectors):
         _, alone, grad, _ = loss_and_grads(layout, vec, x[:, i], y[:, i], None)
         assert np.allclose(out[:, i], alone) and np.allclose(grads[i], grad)
+
+
+def test_rows_are_packed_into_shards_once(spark):
+    df, inputs, _ = _synthetic(spark, n=1000)
+    shards = deal_rows(df, inputs, "score", 1000, 300).collect()
+    assert len(shards) == 4
+    for column, held in (("training", False), ("validation", True)):
+        packed = np.concatenate([np.frombuffer(s[column]).reshape(-1, 9) for s in shards])
+        rows = df.where(F.col("is_validation") == held).select(*inputs, "score").collect()
+        assert sorted(map(tuple, packed.tolist())) == sorted(map(tuple, rows))
