@@ -35,12 +35,21 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows dealt to the session's shuffle partitions by their place in the input.
+
+    A file may hold millions of readings, too many for one task to sort. Unlike
+    dealing by key, this also keeps tasks equal when one reading has many copies.
+    """
+    return rows.withColumn("place", F.monotonically_increasing_id()).repartition("place").drop("place")
+
+
 def stage_distinct(spark: SparkSession, source: str, staging: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> str:
     """Copy arriving readings to ``staging``, each reading id once, whenever its copies arrive.
 
-    Copies within a micro-batch collapse in an aggregation with a map-side
-    combine, so a reading delivered a great many times stays cheap. Copies of
+    Copies within a micro-batch, spread over the tasks first, collapse in an
+    aggregation with a map-side combine, so a reading delivered a great many times stays cheap. Copies of
     staged readings are found among the rows with load times of this batch,
     which Parquet statistics narrow to few files. Each batch writes its own
     folder; one that is complete is left alone, so a replay adds nothing.
@@ -50,7 +59,7 @@ def stage_distinct(spark: SparkSession, source: str, staging: str, checkpoint: s
         folder = f"b{batch_id:010d}"
         if path_exists(spark, f"{staging}/{folder}/_SUCCESS"):
             return
-        fresh = batch.dropDuplicates(["reading_id"]).persist()
+        fresh = spread(batch).dropDuplicates(["reading_id"]).persist()
         try:
             span = fresh.agg(F.min("loaded_at").alias("low"), F.max("loaded_at").alias("high")).first()
             kept = fresh

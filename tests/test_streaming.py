@@ -132,3 +132,13 @@ def test_feed_stream_matches_batch_ingest(spark, small_tables, scratch):
     batch_store = RunLog(spark, os.path.join(scratch, "batch"))
     ingest_new_files(batch_store, lines)
     assert sorted(got.collect()) == sorted(feed_rows(batch_store).collect())
+
+
+def test_copies_of_one_reading_in_one_file_are_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        copies = readings_df(spark, [reading(1)] * 1000).coalesce(1)
+        sizes = [r["count"] for r in S.spread(copies).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 1000 and max(sizes) < 500
