@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airscore.functions.dates import day_start_utc, parse_obs_date
 from airscore.functions.numeric import nan_to_null
+from airscore.operators.comparisons import by_station
 from airscore.schema import HEADER_NAMES, MEASURES, MISSING_TOKENS
 
 BOM = "﻿"
@@ -195,14 +196,23 @@ def newest_versions(keyed: DataFrame) -> DataFrame:
                            for c in VERSION_KEYS + ["city", "grade", *MEASURES, "origin"]]))
 
 
+def merged_versions(readings: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """The winning versions across landed rows and parsed feed rows.
+
+    Readings are dealt by station first, since the aggregation sorts a task's
+    versions and a file may hold more of them than one task can.
+    """
+    both = landed_versions(readings).unionByName(feed_versions(feed_rows))
+    return newest_versions(by_station(both, readings.count()))
+
+
 def merge_feed(readings: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Newest version of each station and day across landed rows and parsed feed rows.
 
     Landed rows with an invalid day are left out; copies and twice-delivered
     files count once, since identical versions tie exactly.
     """
-    both = landed_versions(readings).unionByName(feed_versions(feed_rows))
-    return newest_versions(both).select(*MERGED_COLUMNS)
+    return merged_versions(readings, feed_rows).select(*MERGED_COLUMNS)
 
 
 def delivery_report(feed_lines: DataFrame, readings: DataFrame) -> DataFrame:

@@ -132,9 +132,8 @@ def upsert_current(table: str, store: RunLog, readings: DataFrame) -> None:
     files, fresh = new_files(readings, files_log)
     if fresh is None:
         runs = [r["run_id"] for r in committed.collect()]
-        both = feed.landed_versions(readings).unionByName(
-            feed.feed_versions(store.read("rows", FEED_ROW_SCHEMA, runs=runs)))
-        (feed.newest_versions(both).hint("rebalance", feed.PERIOD).write.mode("overwrite")
+        merged = feed.merged_versions(readings, store.read("rows", FEED_ROW_SCHEMA, runs=runs))
+        (merged.hint("rebalance", feed.PERIOD).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(feed.PERIOD).parquet(table))
         files.write.mode("overwrite").parquet(files_log)
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airscore.operators import feed
+from airscore.operators import comparisons, feed
 from airscore.plans.feeds import current_table, feed_rows, ingest_new_files, quarantined_lines, upsert_current
 from airscore.sources.store import RunLog
 from conftest import reading, readings_df
@@ -169,3 +169,15 @@ def test_delivery_report_tells_what_each_file_would_do(spark):
     assert sorted(map(tuple, feed.delivery_report(lines.union(lines), landed).collect())) == [
         ("inbox/20200105/a.csv", 3, 1, 1, 1, 1, 10.0), ("inbox/20200106/b.csv", 0, 0, 0, 0, 0, None),
         ("inbox/none.csv", 2, 0, 1, 0, 1, None)]
+
+
+def test_more_readings_are_merged_in_more_tasks(spark, scratch, monkeypatch):
+    landed = readings_df(spark, [reading(i, station=f"9{i % 50:03}A", obs_date=f"2020-01-{i % 28 + 1:02}", aqi=float(i))
+                                 for i in range(900)])
+    store = RunLog(spark, scratch + "/feed")
+    ingest_new_files(store, lines_df(spark, FILES))
+    want = sorted(map(str, feed.merge_feed(landed, feed_rows(store)).collect()))
+    monkeypatch.setattr(comparisons, "READINGS_PER_TASK", 50)
+    merged = feed.merge_feed(landed, feed_rows(store))
+    assert merged.rdd.getNumPartitions() == 900 // 50
+    assert sorted(map(str, merged.collect())) == want
