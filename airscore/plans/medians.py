@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airscore.functions.dates import parse_obs_date
-from airscore.operators.comparisons import known, newest_days
+from airscore.operators.comparisons import by_station, known, newest_days
 from airscore.session import work_path
 from airscore.sources.store import new_files, replace_partitions
 from airscore.sources.tables import read_readings
@@ -45,7 +45,7 @@ def renew_summaries(table: str, readings: DataFrame) -> None:
     spark, log = readings.sparkSession, f"{table}-files"
     files, fresh = new_files(readings, log)
     if fresh is None:
-        (daily_summaries(readings).hint("rebalance", "month").write.mode("overwrite")
+        (daily_summaries(by_station(readings)).hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("month").parquet(table))
         files.write.mode("overwrite").parquet(log)
     elif fresh:
